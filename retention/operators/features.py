@@ -5,9 +5,8 @@ A cohort row carries an anchor day.  Each log row of a cohort member gets a day
 (intervals), plus ``_less`` (after the anchor, offset below the first interval) and ``_more``
 (before the last interval).  Means run over the rows present, not over calendar days.
 
-All metrics of all sources go through one union and ONE ``groupBy(user_id)``, so the logs are
-scanned once per source and the only wide exchange is on the user key, after a map-side
-partial aggregate.
+All metrics of all sources go through one union, one hash partitioning on the user key and
+one ``groupBy(user_id)`` in the same stage: each log is scanned once and shuffled once.
 """
 
 from __future__ import annotations
@@ -87,30 +86,45 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
 
     ``anchors`` has one row per user (key, anchor).  Rows of users outside it drop out in the
     inner join.  With ``dedupe`` an exact repeated log row counts once.
+
+    Plan: every source is projected into one stacked schema (its own columns kept under a
+    source prefix, so a row's identity survives), hash-partitioned once on the user key, then
+    joined to the anchors, deduplicated and aggregated without a further exchange.  Daily logs
+    hold at most one row per user, day (and channel), so a user partition stays small.
     """
     all_metrics = [m for s in sources for m in s.metrics]
     if len(set(all_metrics)) != len(all_metrics):
         raise ValueError("metric names must be unique across sources")
+    own = {s.name: [c for c in s.frame.columns if c not in (key, day_col)] for s in sources}
+    slots = [(s.name, c) for s in sources for c in own[s.name]]
+    types = {(s.name, c): t for s in sources for c, t in s.frame.dtypes}
     parts = []
-    for src in sources:
-        rows = src.frame
-        if dedupe:
-            rows = rows.dropDuplicates()
-        rows = rows.join(anchors.select(key, anchor_col), key, "inner")
-        values = []
-        for m in all_metrics:
-            if m in src.metrics:
-                expr = (src.cast or {}).get(m)
-                v = expr(F.col(m)) if expr else F.col(m)
-                values.append(v.cast("double").alias(m))
-            else:
-                values.append(F.lit(None).cast("double").alias(m))
-        parts.append(rows.select(F.col(key), day_offset(anchor_col, day_col).alias("_offset"), *values))
-    stacked = reduce(DataFrame.unionByName, parts)
-    offset = F.col("_offset")
+    for i, src in enumerate(sources):
+        cols = [F.col(key), F.col(day_col), F.lit(i).alias("_src")]
+        for name, c in slots:
+            slot = f"{name}__{c}"
+            cols.append((F.col(c) if name == src.name else F.lit(None).cast(types[(name, c)])).alias(slot))
+        parts.append(src.frame.select(*cols))
+    stacked = reduce(DataFrame.unionByName, parts).repartition(key)
+    rows = stacked.join(anchors.select(key, anchor_col), key, "inner")
+    if dedupe:
+        rows = rows.dropDuplicates()
+    offset = day_offset(anchor_col, day_col)
     buckets = bucket_conditions(offset, intervals, add_less, add_more)
-    aggs = [F.avg(F.when(cond, F.col(m))).alias(f"{m}_{name}") for m in all_metrics for name, cond in buckets]
-    return stacked.groupBy(key).agg(*aggs)
+    aggs = []
+    for src in sources:
+        for m in src.metrics:
+            raw = F.col(f"{src.name}__{m}")
+            expr = (src.cast or {}).get(m)
+            v = (expr(raw) if expr else raw).cast("double")
+            aggs += [F.avg(F.when(cond, v)).alias(f"{m}_{name}") for name, cond in buckets]
+    return rows.groupBy(key).agg(*aggs)
+
+
+def first_anchor(sample: DataFrame, key: str = "user_id", anchor_col: str = "login_last_dt") -> DataFrame:
+    """One anchor per user: the earliest, matching the row ``dedupe_by_key`` keeps when the
+    anchor leads its order.  A hash aggregate with a primitive buffer."""
+    return sample.groupBy(key).agg(F.min(anchor_col).alias(anchor_col))
 
 
 def dedupe_by_key(df: DataFrame, key: str = "user_id", order: list[str] | None = None) -> DataFrame:
@@ -143,7 +157,8 @@ def feature_dataset(sample: DataFrame, statics: list[DataFrame], dynamics: list[
         one = dedupe_by_key(st, key)
         static_cols += [c for c in one.columns if c != key]
         out = out.join(one, key, "left")
-    means = interval_means(dynamics, cohort, intervals, add_less, add_more, key=key, anchor_col=anchor_col)
+    anchors = first_anchor(sample, key, anchor_col)
+    means = interval_means(dynamics, anchors, intervals, add_less, add_more, key=key, anchor_col=anchor_col)
     out = out.join(means, key, "left")
     metric_cols = [c for s in dynamics for m in s.metrics for c in interval_column_names(m, intervals, add_less, add_more)]
     return out.select(key, *base_cols, *static_cols, *metric_cols)

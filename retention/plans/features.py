@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import daily
-from ..operators.features import (Source, auto_intervals, dedupe_by_key, feature_dataset,
+from ..operators.features import (Source, auto_intervals, dedupe_by_key, feature_dataset, first_anchor,
                                   interval_column_names, interval_means)
 from ..session import work_dir
 from ..sources.tables import Tables
@@ -93,7 +93,7 @@ CUSTOM_INTERVAL_FEATURES_SQL = (
 def custom_interval_features(spark: SparkSession, root: str, intervals=CUSTOM_INTERVALS) -> DataFrame:
     """Mean login metrics over caller-given intervals, which may overlap or leave gaps."""
     t = Tables(spark, root)
-    cohort = dedupe_by_key(t.churn_sample.select("user_id", "login_last_dt"))
+    cohort = first_anchor(t.churn_sample)
     src = Source("logins", t.daily_logins, ("session_amt", "disconnect_amt"))
     means = interval_means([src], cohort, intervals, add_less=False, add_more=False)
     cols = [c for m in src.metrics for c in interval_column_names(m, intervals, False, False)]
@@ -121,7 +121,7 @@ def auto_interval_features(spark: SparkSession, root: str, n: int = 4) -> DataFr
     then a narrow unpivot into (player, interval) rows.
     """
     t = Tables(spark, root)
-    cohort = dedupe_by_key(t.churn_sample.select("user_id", "login_last_dt"))
+    cohort = first_anchor(t.churn_sample)
     intervals = auto_intervals(cohort, n)
     src = Source("logins", t.daily_logins, ("session_amt",))
     means = interval_means([src], cohort, intervals, add_less=False, add_more=False)
@@ -193,7 +193,7 @@ def match_feature_dataset(spark: SparkSession, root: str) -> DataFrame:
     per player and day, whatever share of the raw rows one account holds.
     """
     t = Tables(spark, root)
-    cohort = dedupe_by_key(t.churn_sample.select("user_id", "login_last_dt"))
+    cohort = first_anchor(t.churn_sample)
     stats = daily.daily_match_stats(t.match_results)
     src = Source("sessions", stats, MATCH_METRICS)
     means = interval_means([src], cohort, WEEKS, dedupe=False)
