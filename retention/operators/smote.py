@@ -85,13 +85,19 @@ def nearest_neighbours(points: DataFrame, k: int = 5, block_rows: int = 2048, se
 
 
 def smote(df: DataFrame, key: str = "user_id", label: str = "is_churned", features: str = "features",
-          ratio: float = 0.3, k: int = 5, seed=42, minority_label: int = 1, block_rows: int = 2048) -> DataFrame:
-    """Input rows unchanged (``is_synthetic`` false) plus synthetic minority rows with NULL key."""
+          ratio: float = 0.3, k: int = 5, seed=42, minority_label: int = 1, block_rows: int = 2048,
+          row_id: str | None = None) -> DataFrame:
+    """Input rows unchanged (``is_synthetic`` false) plus synthetic minority rows with NULL key.
+
+    With ``row_id`` every row also gets a stable long id: its key, or for a synthetic row a
+    hash of (base key, copy number), for jobs that rank or fold the oversampled rows.
+    """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     b = counts.get(minority_label, 0)
     a = sum(v for lab, v in counts.items() if lab != minority_label)
     extra = synthetic_count(a, b, ratio)
-    original = df.select(key, label, F.lit(False).alias("is_synthetic"), features)
+    extra_cols = [F.col(key).cast("long").alias(row_id)] if row_id else []
+    original = df.select(key, label, F.lit(False).alias("is_synthetic"), features, *extra_cols)
     if extra == 0 or b == 0:
         return original
     minority = df.filter(F.col(label) == minority_label).select(F.col(key).alias("key"), F.col(features).alias("features"))
@@ -113,7 +119,8 @@ def smote(df: DataFrame, key: str = "user_id", label: str = "is_churned", featur
     with_y = with_nbr.join(partner, "rkey", "left")
     y = F.coalesce(F.col("_y"), F.col("features"))
     new = F.zip_with("features", y, lambda xv, yv: xv + F.col("_u") * (yv - xv))
+    sid = [F.xxhash64(F.lit(f"{seed}:synthetic"), "key", "_c").alias(row_id)] if row_id else []
     synthetic = with_y.select(F.lit(None).cast(df.schema[key].dataType).alias(key),
                               F.lit(minority_label).cast(df.schema[label].dataType).alias(label),
-                              F.lit(True).alias("is_synthetic"), new.alias(features))
+                              F.lit(True).alias("is_synthetic"), new.alias(features), *sid)
     return original.unionByName(synthetic)

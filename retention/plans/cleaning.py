@@ -175,3 +175,47 @@ def minmax_scaled(prepared: DataFrame, fit_on: DataFrame | None = None):
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """Prepared features scaled to [0, 1] with bounds learned on labelled players."""
     return minmax_scaled(prepare_features(spark, root))[0]
+
+
+# --- cluster flags and principal components ----------------------------------------------
+
+def derived_fields(prepared: DataFrame) -> list[str]:
+    """Fields for clustering and compression: every prepared column but key, label and the
+    one-hot flags."""
+    return [c for c in prepared.columns if c not in ("user_id", "is_churned") and not c.startswith("Type_")]
+
+
+def _prepared(spark: SparkSession, root: str) -> DataFrame:
+    from ..session import checkpoint
+    wide = checkpoint(wide_dataset(spark, root))
+    return checkpoint(fit_preparer(wide).transform(wide))
+
+
+def cluster_features(spark: SparkSession, root: str) -> DataFrame:
+    """k-means (k = 4) on prepared, unscaled fields, fitted on labelled players; one flag per
+    cluster for every player.  The fitted centres are saved for scoring."""
+    from ..operators.derived import fit_derived
+    from ..session import work_dir
+    prepared = _prepared(spark, root)
+    model = fit_derived(labelled(prepared), derived_fields(prepared), clusters=4, components=0)
+    model.write().overwrite().save(f"{work_dir(spark, 'cluster_features')}/model")
+    out = model.transform(prepared.select("user_id", *derived_fields(prepared)))
+    return out.select("user_id", *[f"cluster_{i}" for i in range(4)])
+
+
+def pca_weak_features(spark: SparkSession, root: str) -> DataFrame:
+    """Three centred principal components of the prepared fields whose absolute correlation
+    with churn is below 0.05, fitted on labelled players, beside the original fields."""
+    from ..operators.derived import fit_derived
+    prepared = _prepared(spark, root)
+    model = fit_derived(labelled(prepared), derived_fields(prepared), clusters=0, components=3)
+    return model.transform(prepared)
+
+
+def prepare_with_derived(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaning with learned statistics, then cluster flags and principal components, all
+    fitted on labelled players and applied unchanged to scoring players."""
+    from ..operators.derived import fit_derived
+    prepared = _prepared(spark, root)
+    model = fit_derived(labelled(prepared), derived_fields(prepared))
+    return model.transform(prepared)
