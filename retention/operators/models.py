@@ -59,7 +59,7 @@ def make_classifier(model: str, params: dict | None = None, n_train: int | None
         # sklearn minimises 0.5|w|^2 + C sum(loss); Spark (1/n) sum(loss) + 0.5 reg |w|^2.
         reg = 1.0 / (c * max(1, n_train or 1))
         return LogisticRegression(**common, regParam=reg, elasticNetParam=0.0, standardization=False,
-                                  maxIter=extra.get("maxIter", 200), tol=1e-8)
+                                  maxIter=extra.get("maxIter", 100), tol=1e-6)
     raise ValueError(f"unknown model {model!r}")
 
 

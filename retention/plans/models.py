@@ -88,7 +88,7 @@ def _fold_f1(folds: DataFrame, k: int, model: str, params: dict | None, seed) ->
     for f in range(k):
         train = folds.filter(F.col("fold") != f).drop("fold")
         held = folds.filter(F.col("fold") == f).drop("fold")
-        balanced = smote(train, seed=seed, row_id="row_id")
+        balanced = checkpoint(smote(train, seed=seed, row_id="row_id"))
         _, pred = M.fit_predict(model, balanced, held, params)
         out.append(binary_metrics(pred, "label", "pred", "p")["f1"])
     return out
