@@ -12,23 +12,123 @@ from pyspark.sql import functions as F
 from ..functions.numbers import col_of
 
 
-def quantiles(df: DataFrame, specs: dict[str, tuple], relative_error: float | None = None) -> dict[str, float | None]:
-    """Exact quantiles with linear interpolation at ``(n - 1) q`` (NULLs skipped), one pass.
+# Inputs the optimizer estimates below this size are small enough for Spark's single-task
+# exact ``percentile``; larger ones use the distributed exact method.
+SINGLE_TASK_QUANTILE_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (from file sizes; no job runs)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
+
+
+def _running_counts(batches):
+    """Inside one range partition sorted by (name, value): rows of the same column before each
+    value, carried across Arrow batches."""
+    import pandas as pd
+    from pyspark import TaskContext
+    pid = TaskContext.get().partitionId()
+    carry = {}
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        before = pdf.groupby("name", sort=False)["n"].cumsum() - pdf["n"]
+        start = pdf["name"].map(lambda k: carry.get(k, 0))
+        out = pd.DataFrame({"name": pdf["name"], "value": pdf["value"], "n": pdf["n"],
+                            "pid": pid, "local_before": before + start})
+        for k, tot in pdf.groupby("name", sort=False)["n"].sum().items():
+            carry[k] = carry.get(k, 0) + int(tot)
+        yield out
+
+
+def _holds(rank: str):
+    """The distinct value's rows cover the given 0-based rank."""
+    return (F.col(rank) >= F.col("before")) & (F.col(rank) < F.col("before") + F.col("n"))
+
+
+def exact_quantiles_long(long: DataFrame, levels: dict[str, list[float]], partitions: int | None = None,
+                         weight: str | None = None) -> dict[tuple[str, float], float | None]:
+    """Exact interpolated quantiles of every column of a long (name, value[, weight]) frame.
+
+    Values are reduced to distinct (name, value) counts (a hot value becomes one row), range-
+    partitioned and sorted, and each partition computes running counts locally; a small table
+    of per-partition totals turns those into global ranks.  The values at ranks floor(h) and
+    floor(h) + 1, h = (n - 1) q, are picked with a join against a small table of targets.  No
+    task holds more than one range partition.
+    """
+    from ..session import checkpoint
+    from pyspark.sql import Window
+    spark = long.sparkSession
+    w = F.col(weight) if weight else F.lit(1)
+    counts = (long.filter(F.col("value").isNotNull()).groupBy("name", "value")
+                  .agg(F.sum(w).cast("long").alias("n")))
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = counts.repartitionByRange(parts, "name", "value").sortWithinPartitions("name", "value")
+    local = checkpoint(ranged.mapInPandas(_running_counts, "name string, value double, n long, pid int, local_before long"))
+    totals = local.groupBy("pid", "name").agg(F.sum("n").alias("_pn"))
+    wo = Window.partitionBy("name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (range partition, column).
+    offsets = totals.select("pid", "name", F.coalesce(F.sum("_pn").over(wo), F.lit(0)).alias("_off"),
+                            F.sum("_pn").over(Window.partitionBy("name")).alias("_total"))
+    ranked = local.join(F.broadcast(offsets), ["pid", "name"]).select(
+        "name", "value", "n", (F.col("_off") + F.col("local_before")).alias("before"), "_total")
+    sizes = {r["name"]: r["_total"] for r in offsets.select("name", "_total").distinct().collect()}
+    targets = []
+    for name, qs in levels.items():
+        total = sizes.get(name)
+        for q in qs:
+            if not total:
+                continue
+            h = (total - 1) * q
+            k0 = int(h // 1)
+            targets.append((name, float(q), k0, min(k0 + 1, total - 1), float(h - k0)))
+    out = {(name, float(q)): None for name, qs in levels.items() for q in qs}
+    if not targets:
+        return out
+    tdf = spark.createDataFrame(targets, "name string, q double, k0 long, k1 long, frac double")
+    hits = (ranked.join(F.broadcast(tdf), "name").filter(_holds("k0") | _holds("k1"))
+                  .groupBy("name", "q", "frac").agg(F.max(F.when(_holds("k0"), F.col("value"))).alias("x0"),
+                                                    F.max(F.when(_holds("k1"), F.col("value"))).alias("x1")))
+    for r in hits.collect():
+        x0, x1 = r["x0"], r["x1"]
+        out[(r["name"], r["q"])] = x0 + r["frac"] * (x1 - x0) if r["frac"] else x0
+    return out
+
 
-    ``specs`` maps a result name to ``(column or expression, q)``.  With ``relative_error``
-    the Greenwald-Khanna sketch (``percentile_approx``) is used instead, for very large inputs.
+def quantiles(df: DataFrame, specs: dict[str, tuple], relative_error: float | None = None,
+              method: str = "auto") -> dict[str, float | None]:
+    """Exact quantiles with linear interpolation at ``(n - 1) q`` (NULLs skipped).
+
+    ``specs`` maps a result name to ``(column or expression, q)``.  ``method``: 'single' runs
+    Spark's exact ``percentile`` (one pass, each column's distinct values in one final task),
+    'distributed' the range-partitioned exact method, 'auto' picks by the optimizer's size
+    estimate.  With ``relative_error`` the Greenwald-Khanna sketch is used instead.
     """
     if not specs:
         return {}
-    aggs = []
-    for name, (c, q) in specs.items():
-        expr = col_of(c).cast("double")
-        if relative_error:
-            aggs.append(F.percentile_approx(expr, float(q), int(1 / relative_error)).alias(name))
-        else:
-            aggs.append(F.percentile(expr, float(q)).alias(name))
-    row = df.agg(*aggs).first()
-    return {name: (None if row[name] is None else float(row[name])) for name in specs}
+    if relative_error:
+        row = df.agg(*[F.percentile_approx(col_of(c).cast("double"), float(q), int(1 / relative_error)).alias(k)
+                       for k, (c, q) in specs.items()]).first()
+        return {k: (None if row[k] is None else float(row[k])) for k in specs}
+    if method == "auto":
+        method = "single" if estimated_bytes(df) < SINGLE_TASK_QUANTILE_BYTES else "distributed"
+    if method == "single":
+        row = df.agg(*[F.percentile(col_of(c).cast("double"), float(q)).alias(k) for k, (c, q) in specs.items()]).first()
+        return {k: (None if row[k] is None else float(row[k])) for k in specs}
+    exprs, levels, index = {}, {}, {}
+    for k, (c, q) in specs.items():
+        key = str(col_of(c))
+        if key not in exprs:
+            exprs[key] = (f"e{len(exprs)}", col_of(c).cast("double"))
+        name = exprs[key][0]
+        levels.setdefault(name, []).append(float(q))
+        index[k] = (name, float(q))
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(n).alias("name"), e.alias("value")) for n, e in exprs.values()])))
+    found = exact_quantiles_long(long, levels)
+    return {k: found[index[k]] for k in specs}
 
 
 def medians(df: DataFrame, cols) -> dict[str, float | None]:

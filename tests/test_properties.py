@@ -128,3 +128,27 @@ def test_numeric_bins_match_brute_force(spark):
     null_bin = [r for r in got if r["MIN_VALUE"] is None]
     assert len(null_bin) == 1 and null_bin[0]["COUNT"] == sum(v is None for v in x)
     assert all(r["IV"] == pytest.approx(got[0]["IV"]) for r in got)
+
+
+def test_distributed_quantiles_match_numpy(spark):
+    from retention.operators.stats import quantiles
+    rng = np.random.default_rng(3)
+    a = [None if i % 11 == 0 else float(v) for i, v in enumerate(np.round(rng.normal(50, 20, 3000), 2))]
+    a += [42.0] * 1000  # one value holding a quarter of the rows
+    df = spark.createDataFrame([(v,) for v in a], "a double")
+    levels = [0.0, 0.05, 0.25, 0.5, 0.9, 0.95, 1.0]
+    got = quantiles(df, {str(q): ("a", q) for q in levels}, method="distributed")
+    values = np.array([v for v in a if v is not None])
+    for q in levels:
+        assert got[str(q)] == pytest.approx(float(np.quantile(values, q)), abs=1e-9)
+
+
+def test_numeric_bins_same_on_both_quantile_paths(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    x = np.round(rng.exponential(5.0, 800), 1).tolist()
+    y = (rng.random(800) < 0.15).astype(int).tolist()
+    df = spark.createDataFrame(list(zip(x, y)), "x double, y int")
+    single = sorted(map(tuple, W.numeric_bins(df, "y", ["x"]).collect()), key=str)
+    monkeypatch.setattr(W, "SINGLE_TASK_QUANTILE_BYTES", 0)
+    distributed = sorted(map(tuple, W.numeric_bins(df, "y", ["x"]).collect()), key=str)
+    assert single == distributed
