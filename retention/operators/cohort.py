@@ -90,11 +90,13 @@ def labelled_cohort(accounts: DataFrame, level_snaps: DataFrame, payment_days: D
 def latest_records(records: DataFrame, key: str = "csaid", order: str = "created") -> DataFrame:
     """Each key's rows with the greatest ``order`` value; all tied records kept, exact copies once.
 
-    Written as max-per-key plus a semi-join on (key, value) instead of a window ranked per key:
-    the aggregate is partial and the join spreads a hot key's rows over many partitions.
+    Written as a dedupe, max-per-key and a semi-join on (key, value) instead of a window ranked
+    per key: both aggregates are partial (copies collapse map-side) and the join spreads a hot
+    key's rows over many partitions.
     """
-    newest = records.groupBy(key).agg(F.max(order).alias(order))
-    return records.join(newest, [key, order], "left_semi").select(*records.columns).distinct()
+    unique = records.distinct()
+    newest = unique.groupBy(key).agg(F.max(order).alias(order))
+    return unique.join(newest, [key, order], "left_semi").select(*records.columns)
 
 
 def cohort_profiles(sample: DataFrame, accounts: DataFrame, soc_records: DataFrame, as_of,

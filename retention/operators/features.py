@@ -5,8 +5,8 @@ A cohort row carries an anchor day.  Each log row of a cohort member gets a day
 (intervals), plus ``_less`` (after the anchor, offset below the first interval) and ``_more``
 (before the last interval).  Means run over the rows present, not over calendar days.
 
-All metrics of all sources go through one union, one hash partitioning on the user key and
-one ``groupBy(user_id)`` in the same stage: each log is scanned once and shuffled once.
+All metrics of all sources go through one union, one dedupe and one ``groupBy(user_id)``:
+each log is scanned once, whatever the number of sources and intervals.
 """
 
 from __future__ import annotations
@@ -88,9 +88,10 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
     inner join.  With ``dedupe`` an exact repeated log row counts once.
 
     Plan: every source is projected into one stacked schema (its own columns kept under a
-    source prefix, so a row's identity survives), hash-partitioned once on the user key, then
-    joined to the anchors, deduplicated and aggregated without a further exchange.  Daily logs
-    hold at most one row per user, day (and channel), so a user partition stays small.
+    source prefix, so a row's identity survives), joined to the anchors, deduplicated in one
+    aggregate for all sources, and reduced per user with a map-side partial aggregate.  Both
+    exchanges carry pre-aggregated rows, so neither a hot user nor a hot group of copies lands
+    in one task.
     """
     all_metrics = [m for s in sources for m in s.metrics]
     if len(set(all_metrics)) != len(all_metrics):
@@ -105,9 +106,11 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
             slot = f"{name}__{c}"
             cols.append((F.col(c) if name == src.name else F.lit(None).cast(types[(name, c)])).alias(slot))
         parts.append(src.frame.select(*cols))
-    stacked = reduce(DataFrame.unionByName, parts).repartition(key)
+    stacked = reduce(DataFrame.unionByName, parts)
     rows = stacked.join(anchors.select(key, anchor_col), key, "inner")
     if dedupe:
+        # Map-side partial aggregation collapses copies before the exchange, so even a row
+        # repeated a huge number of times reaches one reducer only once per map task.
         rows = rows.dropDuplicates()
     offset = day_offset(anchor_col, day_col)
     buckets = bucket_conditions(offset, intervals, add_less, add_more)
