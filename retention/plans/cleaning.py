@@ -219,3 +219,11 @@ def prepare_with_derived(spark: SparkSession, root: str) -> DataFrame:
     prepared = _prepared(spark, root)
     model = fit_derived(labelled(prepared), derived_fields(prepared))
     return model.transform(prepared)
+
+
+def prepare_simple(spark: SparkSession, root: str) -> DataFrame:
+    """The earlier preparer: named rules only (fixed age bounds, payment-gap repair, ping median of
+    non-negative values, core type without Other), then zeros; statistics come from the frame
+    being cleaned."""
+    wide = wide_dataset(spark, root)
+    return R.Preparer(preset="simple", defaultRule=False).fit(wide).transform(wide)

@@ -233,3 +233,11 @@ def approx_match_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
                       F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in APPROX_LEVELS]).alias("q"),
                                             F.col("vals").alias("value"))), "n") \
               .select("server", "metric", "q", "n", "value")
+
+
+PREVIEW_SQL = f"WITH w AS ({FEATURE_DATASET_SQL}) SELECT * FROM w ORDER BY user_id LIMIT 5"
+
+
+def feature_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first five players of the wide dataset by id: a top-n read, not a full sort."""
+    return wide_dataset(spark, root).orderBy("user_id").limit(n)

@@ -183,3 +183,25 @@ def test_smote_nothing_to_add(spark):
     from retention.operators.smote import smote
     df = spark.createDataFrame([(1, 0, [0.0]), (2, 1, [1.0])], "user_id long, is_churned int, features array<double>")
     assert smote(df, ratio=0.3).filter(F.col("is_synthetic")).count() == 0
+
+
+def test_custom_rule_overrides_builtin(spark):
+    df = spark.createDataFrame([(1, 0, 10, 5.0), (2, 1, None, 7.0), (3, 0, 200, None)],
+                               "user_id long, is_churned int, age int, pay_amt_1 double")
+    prep = R.Preparer(custom={"age": lambda c: F.coalesce(F.col(c).cast("double"), F.lit(-9.0))})
+    out = {r["user_id"]: r for r in prep.fit(df).transform(df).collect()}
+    assert [out[i]["age"] for i in (1, 2, 3)] == [10.0, -9.0, 200.0]
+    assert out[3]["pay_amt_1"] == pytest.approx(6.0)
+
+
+def test_custom_scorer_in_permutation_importance(spark):
+    from retention.operators import models as M
+    from retention.operators.selection import permutation_importance
+    rows = [(i, int(i % 10 < 3), [float(i % 10 < 3) + 0.01 * (i % 7), float(i % 5)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "row_id long, is_churned int, features array<double>")
+    model = M.fit("logistic", df)
+    res = {n: (m, s) for n, m, s, _ in permutation_importance(model, df, ["signal", "noise"], 3, 1,
+                                                             scorer=lambda: F.avg(F.col("p")))}
+    assert set(res) == {"signal", "noise"} and all(s >= 0 for _, s in res.values())
+    acc = {n: m for n, m, _, _ in permutation_importance(model, df, ["signal", "noise"], 3, 1)}
+    assert acc["signal"] > acc["noise"]
