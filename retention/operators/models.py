@@ -78,22 +78,39 @@ def churn_probability(pred: DataFrame) -> DataFrame:
     return pred.withColumn("p", p).withColumn("pred", (F.col("p") > 0.5).cast("int"))
 
 
-def stable_order(df: DataFrame) -> DataFrame:
+ROWS_PER_PARTITION = 100_000  # training rows per task: a few tens of MB of dense features
+
+
+def stable_order(df: DataFrame, rows: int | None = None) -> DataFrame:
     """A fixed-count hash partitioning and a sort inside each partition on a stable row id, so
     that estimators sampling per partition (bootstrap, subsampling) see the same rows in the
-    same places on every run, whatever order shuffles delivered them in."""
+    same places on every run, whatever order shuffles delivered them in.  The partition count
+    follows the row count (iterative fits pay a per-task cost every round), capped by the
+    session's shuffle partitions."""
     keys = [k for k in ("row_id", "user_id") if k in df.columns][:1]
     keys = keys + ["features"] if "features" in df.columns else keys
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
+    n = cap if rows is None else max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
 def fit(model: str, train: DataFrame, params: dict | None = None):
-    n = train.count() if model == "logistic" else None
-    return make_classifier(model, params, n).fit(to_ml(stable_order(train)))
+    rows = train.count()
+    return make_classifier(model, params, rows).fit(to_ml(stable_order(train, rows)))
 
 
 def fit_predict(model: str, train: DataFrame, test: DataFrame, params: dict | None = None):
     """Fit on ``train`` (features array + label) and return (fitted model, test predictions)."""
     fitted = fit(model, train, params)
     return fitted, churn_probability(fitted.transform(to_ml(test)))
+
+
+def parallel_map(fn, items, parallelism: int = 4) -> list:
+    """Run independent fits concurrently from driver threads (Spark schedules their jobs side by
+    side, as ``CrossValidator(parallelism=...)`` does); results keep the order of ``items``."""
+    items = list(items)
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))

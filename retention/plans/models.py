@@ -79,19 +79,28 @@ def random_forest_holdout(spark: SparkSession, root: str) -> DataFrame:
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression, forest and boosted trees on one split and one oversampled train part."""
     h = Holdout(spark, root)
-    rows = [h.row("logistic", "logistic"), h.row("forest", "forest"), h.row("boosted", "boosted")]
+    rows = M.parallel_map(lambda m: h.row(m[0], m[1]), [("logistic", "logistic"), ("forest", "forest"), ("boosted", "boosted")])
     return spark.createDataFrame(rows, METRICS_SCHEMA)
 
 
-def _fold_f1(folds: DataFrame, k: int, model: str, params: dict | None, seed) -> list[float]:
-    out = []
-    for f in range(k):
+def fold_parts(folds: DataFrame, k: int, seed, parallelism: int = 4) -> list[tuple[DataFrame, DataFrame]]:
+    """(oversampled training folds, held-out fold) per fold, each checkpointed once; synthetic
+    rows never enter a held-out fold."""
+    def build(f):
         train = folds.filter(F.col("fold") != f).drop("fold")
-        held = folds.filter(F.col("fold") == f).drop("fold")
-        balanced = checkpoint(smote(train, seed=seed, row_id="row_id"))
-        _, pred = M.fit_predict(model, balanced, held, params)
-        out.append(binary_metrics(pred, "label", "pred", "p")["f1"])
-    return out
+        held = checkpoint(folds.filter(F.col("fold") == f).drop("fold"))
+        return checkpoint(smote(train, seed=seed, row_id="row_id")), held
+    return M.parallel_map(build, range(k), parallelism)
+
+
+def _f1(part, model: str, params: dict | None) -> float:
+    balanced, held = part
+    _, pred = M.fit_predict(model, balanced, held, params)
+    return binary_metrics(pred, "label", "pred", "p")["f1"]
+
+
+def _fold_f1(parts, model: str, params: dict | None, parallelism: int = 4) -> list[float]:
+    return M.parallel_map(lambda part: _f1(part, model, params), parts, parallelism)
 
 
 def _labelled_folds(spark: SparkSession, root: str, k: int, seed):
@@ -104,7 +113,7 @@ def cross_validate_f1(spark: SparkSession, root: str, k: int = 3, seed=SEED) ->
     """F1 of the churn class per stratified fold (train folds oversampled, the held-out fold
     not), plus fold -1 with the mean."""
     _, folds = _labelled_folds(spark, root, k, seed)
-    scores = _fold_f1(folds, k, "boosted", None, seed)
+    scores = _fold_f1(fold_parts(folds, k, seed), "boosted", None)
     rows = [(i, s) for i, s in enumerate(scores)] + [(-1, sum(scores) / len(scores))]
     return spark.createDataFrame(rows, "fold int, f1 double")
 
@@ -123,10 +132,13 @@ def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k
     if len(points) > n_iter:
         points = random.Random(seed).sample(points, n_iter)
     _, folds = _labelled_folds(spark, root, k, seed)
+    parts = fold_parts(folds, k, seed)
+    tasks = [(i, f) for i in range(len(points)) for f in range(k)]
+    f1s = M.parallel_map(lambda t: _f1(parts[t[1]], "boosted", points[t[0]]), tasks)
     scored = []
     for i, p in enumerate(points):
-        f1s = _fold_f1(folds, k, "boosted", p, seed)
-        scored.append((i, json.dumps(p, sort_keys=True), sum(f1s) / len(f1s)))
+        mine = [v for (j, _), v in zip(tasks, f1s) if j == i]
+        scored.append((i, json.dumps(p, sort_keys=True), sum(mine) / len(mine)))
     best = max(scored, key=lambda r: (r[2], -r[0]))[0]
     rows = [(i, params, f1, i == best) for i, params, f1 in scored]
     return spark.createDataFrame(rows, "candidate int, params string, f1 double, best boolean")
