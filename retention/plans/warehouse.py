@@ -149,18 +149,21 @@ PERIOD_PAYMENTS_SQL = """
 SELECT * FROM payment_days WHERE log_dt >= DATE '2019-09-01' AND log_dt < DATE '2019-10-01' AND project_id IN (10, 20, 30)
 """
 
-# Named-parameter warehouse query: payments of chosen channels in a half-open period.
+# Named-parameter warehouse query: payments of chosen channels in a half-open period.  The
+# channel list expands to one bound parameter per channel, so the IN filter reaches the scan.
 PERIOD_PAYMENTS_TEMPLATE = """
 SELECT * FROM {payments}
-WHERE log_dt >= :start AND log_dt < :end AND array_contains(:channels, project_id)
+WHERE log_dt >= :start AND log_dt < :end AND project_id IN (<channels>)
 """
 
 
 def period_payments(spark: SparkSession, root: str, start="2019-09-01", end="2019-10-01",
                     channels=(10, 20, 30)) -> DataFrame:
     """Payments of the channels in ``[start, end)``, through a parameterised SQL template."""
-    return W.run_template(spark, PERIOD_PAYMENTS_TEMPLATE, tables={"payments": Tables(spark, root).payment_days},
-                          start=start, end=end, channels=list(channels))
+    names = {f"channel_{i}": int(c) for i, c in enumerate(channels)}
+    sql = PERIOD_PAYMENTS_TEMPLATE.replace("<channels>", ", ".join(f":{n}" for n in names))
+    return W.run_template(spark, sql, tables={"payments": Tables(spark, root).payment_days},
+                          start=start, end=end, **names)
 
 
 PAYMENT_DAILY_ROLLUP_SQL = """

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +90,3 @@ def staged_load(spark: SparkSession, stages: list[tuple[str, StageBuilder]], out
     schema = "stage string, row_count bigint, players bigint"
     return spark.createDataFrame([tuple(r) for r in audits], schema) if audits else spark.createDataFrame([], schema)
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
