@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_offset
+from ..functions.numbers import plain_decimal
 
 
 def weekly_intervals(days: int = 7, count: int = 4) -> list[tuple[int, int]]:
@@ -119,6 +120,8 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
         for m in src.metrics:
             raw = F.col(f"{src.name}__{m}")
             expr = (src.cast or {}).get(m)
+            if expr is None and types[(src.name, m)] == "string":
+                expr = plain_decimal  # text metrics: the number their trimmed text spells, else NULL
             v = (expr(raw) if expr else raw).cast("double")
             aggs += [F.avg(F.when(cond, v)).alias(f"{m}_{name}") for name, cond in buckets]
     return rows.groupBy(key).agg(*aggs)
