@@ -79,13 +79,22 @@ def _finish(bins: DataFrame) -> DataFrame:
                                                                     "double", "double", "double"])])
 
 
-def numeric_bins(df: DataFrame, label: str, variables, max_bins: int = MAX_BINS) -> DataFrame:
-    """Monotone equal-frequency bins with WoE and IV for numeric variables."""
+def value_counts(df: DataFrame, label: str, variables) -> DataFrame:
+    """(VAR_NAME, value, _n, _e): rows and events per distinct value of each numeric variable,
+    NULL included as a value; one partial aggregate over the unpivoted rows."""
+    return _distinct_values(_long(df, label, variables, as_text=False))
+
+
+def numeric_bins(df: DataFrame, label: str, variables, max_bins: int = MAX_BINS,
+                 counts: DataFrame | None = None) -> DataFrame:
+    """Monotone equal-frequency bins with WoE and IV for numeric variables (``counts`` may be a
+    precomputed ``value_counts`` table)."""
     spark = df.sparkSession
-    long = _long(df, label, variables, as_text=False)
-    vals = _distinct_values(long.filter(F.col("value").isNotNull())).persist()
-    nulls = (long.filter(F.col("value").isNull()).groupBy("VAR_NAME")
-                 .agg(F.count(F.lit(1)).alias("COUNT"), F.sum("_y").alias("EVENT")))
+    if counts is None:
+        counts = value_counts(df, label, variables)
+    counts = counts.filter(F.col("VAR_NAME").isin(list(variables)))
+    vals = counts.filter(F.col("value").isNotNull()).persist()
+    nulls = counts.filter(F.col("value").isNull()).select("VAR_NAME", F.col("_n").alias("COUNT"), F.col("_e").alias("EVENT"))
     levels = _levels(max_bins)
     if estimated_bytes(df) < SINGLE_TASK_QUANTILE_BYTES:
         qs = {r["VAR_NAME"]: r["q"] for r in
@@ -167,11 +176,20 @@ def split_variables(df: DataFrame, variables) -> tuple[list[str], list[str]]:
 
 
 def bin_table(df: DataFrame, label: str, variables) -> DataFrame:
-    """Bins of every variable, numeric or categorical as its values decide."""
-    numeric, categorical = split_variables(df, variables)
+    """Bins of every variable, numeric or categorical as its values decide.  The distinct-value
+    table that binning needs also decides which numeric variables have more than 2 values."""
+    num = set(numeric_columns(df))
+    cand = [v for v in variables if v in num]
+    numeric = []
+    counts = None
+    if cand:
+        counts = value_counts(df, label, cand).persist()
+        distinct = {r["VAR_NAME"]: r["k"] for r in counts.groupBy("VAR_NAME").agg(F.count(F.lit(1)).alias("k")).collect()}
+        numeric = [v for v in cand if distinct.get(v, 0) > 2]
+    categorical = [v for v in variables if v not in numeric]
     parts = []
     if numeric:
-        parts.append(numeric_bins(df, label, numeric))
+        parts.append(numeric_bins(df, label, numeric, counts=counts))
     if categorical:
         parts.append(categorical_bins(df, label, categorical))
     return reduce(DataFrame.unionByName, parts)
