@@ -1,5 +1,7 @@
 """Plan shape: each source scanned once, cleaning stays in the JVM, filters reach the scans."""
 
+import contextlib
+import io
 import re
 
 from pyspark.sql import functions as F
@@ -27,10 +29,17 @@ def test_cleaning_has_no_python_evaluation(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def _formatted(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_filters_reach_the_scan(spark, sf001):
-    plan = _plan(warehouse.period_payments(spark, sf001))
-    assert "PushedFilters: [IsNotNull(log_dt)" in plan and "In(project_id, [10,20,30])" in plan
-    cohort = _plan(warehouse.cohort_candidates(spark, sf001))
+    plan = _formatted(warehouse.period_payments(spark, sf001))
+    assert "GreaterThanOrEqual(log_dt,2019-09-01)" in plan and "In(project_id, [10,20,30])" in plan
+    cohort = _formatted(warehouse.cohort_candidates(spark, sf001))
     assert "EqualTo(project_id,1234)" in cohort
 
 
