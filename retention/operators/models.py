@@ -1,9 +1,10 @@
 """Classifiers of the churn class on ``pyspark.ml``, and their predictions.
 
-Parameters follow the analysis: L2 logistic regression with C = 1; boosted trees of depth 3,
-100 rounds, rate 0.1, all rows and half the features per split, seed 42; a forest of 100
-trees.  Caller parameters use the analysis' names and are merged in; a name with no Spark
-counterpart is rejected rather than silently ignored.
+Defaults: L2 logistic regression with C = 1; boosted trees of depth 3, 100 rounds, rate 0.1,
+all rows and half the features per split, seed 42; a forest of 100 trees.  Caller parameters
+use the common boosting names (max_depth, n_estimators, learning_rate, subsample,
+colsample_bytree, seed) and are merged in; a name with no Spark counterpart is rejected rather
+than silently ignored.
 """
 
 from __future__ import annotations

@@ -118,8 +118,8 @@ def cross_validate_f1(spark: SparkSession, root: str, k: int = 3, seed=SEED) ->
     return spark.createDataFrame(rows, "fold int, f1 double")
 
 
-# The analysis' search grid in its own names; its L2 weight has no counterpart in Spark's
-# boosted trees and is left out.
+# The search grid in the common boosting parameter names.  An L2 weight has no counterpart in
+# Spark's boosted trees, so it is not searched.
 SEARCH_GRID = {"max_depth": [3, 5], "n_estimators": [20, 100], "learning_rate": [0.1, 0.01]}
 
 
