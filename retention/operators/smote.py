@@ -5,10 +5,10 @@ Minority rows are added until minority / majority reaches ``ratio``.  Each new r
 (Euclidean, ties by key) and ``u`` in [0, 1).
 
 Exact nearest neighbours need every minority pair compared, so the minority rows are cut into
-blocks of bounded size and every (query block, reference block) pair meets in one cogroup.
-Each cogroup computes distances in numpy and emits only its top ``k`` per query row; a window
-over (query row) of at most ``k x blocks`` candidates keeps the global top ``k``.  No pair list
-is ever materialised and no task holds more than two blocks.
+blocks of bounded size and every unordered pair of blocks meets once in one group.  Each group
+computes distances in numpy, in chunks, in both directions and emits only its top ``k`` per
+row; a window over (row) of at most ``k x blocks`` candidates keeps the global top ``k``.  No
+pair list is ever materialised and no task holds more than two blocks.
 
 Draws are seeded hashes of (seed, key, copy number), so the output does not depend on
 partitioning.  SMOTE belongs to fitting only; it is never a stage of a scoring pipeline.
@@ -32,60 +32,72 @@ def synthetic_count(majority: int, minority: int, ratio: float) -> int:
     return max(0, math.floor(ratio * majority) - minority)
 
 
-def _knn_block(k: int):
-    def run(key, q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or r.empty:
-            return pd.DataFrame({"qkey": pd.Series([], dtype="int64"), "rkey": pd.Series([], dtype="int64"),
-                                 "d2": pd.Series([], dtype="float64")})
-        qx = np.stack(q["features"].to_numpy()).astype("float64")
-        rx = np.stack(r["features"].to_numpy()).astype("float64")
-        qk = q["key"].to_numpy(dtype="int64")
-        rk = r["key"].to_numpy(dtype="int64")
-        approx = (qx * qx).sum(1)[:, None] + (rx * rx).sum(1)[None, :] - 2.0 * qx @ rx.T
-        approx[qk[:, None] == rk[None, :]] = np.inf
+_EMPTY = {"qkey": "int64", "rkey": "int64", "d2": "float64"}
+CHUNK_ROWS = 2048  # query rows per distance chunk: CHUNK_ROWS x block rows doubles in memory
+
+
+def _top_k(qx, qk, rx, rk, k: int, out: list) -> None:
+    """Top ``k`` reference rows per query row (exact squared distance, ties by key)."""
+    rn = (rx * rx).sum(1)
+    for lo in range(0, qx.shape[0], CHUNK_ROWS):
+        q, keys = qx[lo:lo + CHUNK_ROWS], qk[lo:lo + CHUNK_ROWS]
+        approx = (q * q).sum(1)[:, None] + rn[None, :] - 2.0 * q @ rx.T
+        approx[keys[:, None] == rk[None, :]] = np.inf
         take = min(k + 8, rx.shape[0])
-        cand = np.argpartition(approx, take - 1, axis=1)[:, :take] if take < rx.shape[0] else \
-            np.tile(np.arange(rx.shape[0]), (qx.shape[0], 1))
-        out_q, out_r, out_d = [], [], []
-        for i in range(qx.shape[0]):
-            c = cand[i]
-            c = c[rk[c] != qk[i]]
+        if take < rx.shape[0]:
+            cand = np.argpartition(approx, take - 1, axis=1)[:, :take]
+        else:
+            cand = np.tile(np.arange(rx.shape[0]), (q.shape[0], 1))
+        for i in range(q.shape[0]):
+            c = cand[i][rk[cand[i]] != keys[i]]
             if c.size == 0:
                 continue
-            d2 = ((rx[c] - qx[i]) ** 2).sum(1)
+            d2 = ((rx[c] - q[i]) ** 2).sum(1)
             order = np.lexsort((rk[c], d2))[:k]
-            out_q.append(np.full(order.size, qk[i]))
-            out_r.append(rk[c][order])
-            out_d.append(d2[order])
-        if not out_q:
-            return pd.DataFrame({"qkey": pd.Series([], dtype="int64"), "rkey": pd.Series([], dtype="int64"),
-                                 "d2": pd.Series([], dtype="float64")})
-        return pd.DataFrame({"qkey": np.concatenate(out_q), "rkey": np.concatenate(out_r),
-                             "d2": np.concatenate(out_d)})
+            out.append(pd.DataFrame({"qkey": np.full(order.size, keys[i]), "rkey": rk[c][order], "d2": d2[order]}))
+
+
+def _knn_pair(k: int):
+    """Both directions of one unordered block pair: rows of the lower block against the upper
+    one and back (a block paired with itself once)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out: list = []
+        lo_blk, hi_blk = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
+        x = np.stack(pdf["features"].to_numpy()).astype("float64")
+        keys = pdf["key"].to_numpy(dtype="int64")
+        own = pdf["_blk"].to_numpy()
+        a, b = own == lo_blk, own == hi_blk
+        _top_k(x[a], keys[a], x[b], keys[b], k, out)
+        if lo_blk != hi_blk:
+            _top_k(x[b], keys[b], x[a], keys[a], k, out)
+        if not out:
+            return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in _EMPTY.items()})
+        return pd.concat(out, ignore_index=True)
     return run
 
 
-def nearest_neighbours(points: DataFrame, k: int = 5, block_rows: int = 2048, seed=42,
+def nearest_neighbours(points: DataFrame, k: int = 5, block_rows: int = 4096, seed=42,
                        count: int | None = None) -> DataFrame:
     """(qkey, nn, rkey, d2): the ``k`` nearest other points of every point, nn = 0..k-1.
 
-    ``points`` has ``key`` (long) and ``features`` (array<double>).
+    ``points`` has ``key`` (long) and ``features`` (array<double>).  Every row is sent once to
+    each unordered pair of blocks it belongs to (``blocks`` copies in all), and each pair
+    computes both directions.
     """
     n = points.count() if count is None else count
     blocks = max(1, math.ceil(n / block_rows))
     pts = points.withColumn("_blk", F.pmod(seeded_hash(f"{seed}:block", "key"), F.lit(blocks)).cast("int"))
-    ids = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = pts.select(F.col("_blk").alias("qb"), F.explode(ids).alias("rb"), "key", "features")
-    refs = pts.select(F.explode(ids).alias("qb"), F.col("_blk").alias("rb"), F.col("key").alias("key"),
-                      F.col("features").alias("features"))
-    cand = (queries.groupBy("qb", "rb").cogroup(refs.groupBy("qb", "rb"))
-                   .applyInPandas(_knn_block(k), "qkey long, rkey long, d2 double"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
+    pairs = pts.select("key", "features", "_blk", other)
+    pairs = pairs.select("key", "features", "_blk", F.least("_blk", "_other").alias("lo"),
+                         F.greatest("_blk", "_other").alias("hi"))
+    cand = pairs.groupBy("lo", "hi").applyInPandas(_knn_pair(k), "qkey long, rkey long, d2 double")
     w = Window.partitionBy("qkey").orderBy("d2", "rkey")
     return cand.withColumn("nn", F.row_number().over(w) - 1).filter(F.col("nn") < k)
 
 
 def smote(df: DataFrame, key: str = "user_id", label: str = "is_churned", features: str = "features",
-          ratio: float = 0.3, k: int = 5, seed=42, minority_label: int = 1, block_rows: int = 2048,
+          ratio: float = 0.3, k: int = 5, seed=42, minority_label: int = 1, block_rows: int = 4096,
           row_id: str | None = None) -> DataFrame:
     """Input rows unchanged (``is_synthetic`` false) plus synthetic minority rows with NULL key.
 
