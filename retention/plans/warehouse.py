@@ -287,3 +287,49 @@ def _log_quality_sql() -> str:
 
 
 LOG_QUALITY_REPORT_SQL = _log_quality_sql()
+
+
+# --- labelling audit ----------------------------------------------------------------------
+
+COHORT_FUNNEL_SQL = f"""
+WITH c AS ({COHORT_CANDIDATES_SQL}),
+lv AS (SELECT c.user_id, c.is_churned, c.login_last_dt FROM c
+       JOIN (SELECT user_id, snap_dt, max(level) AS level FROM level_snaps GROUP BY 1, 2) s
+         ON s.user_id = c.user_id AND s.snap_dt = c.login_last_dt WHERE s.level BETWEEN 1 AND 100),
+pay AS (SELECT DISTINCT lv.user_id, lv.is_churned FROM lv JOIN payment_days p
+          ON p.user_id = lv.user_id AND p.log_dt <= lv.login_last_dt AND p.log_dt < DATE '2019-10-01'
+         AND p.project_id IN (10, 20, 30))
+SELECT 'game_accounts' AS stage, CAST(NULL AS INTEGER) AS is_churned, count(*) AS accounts FROM accounts WHERE project_id = 1234
+UNION ALL SELECT 'not_labelled', CAST(NULL AS INTEGER),
+  (SELECT count(*) FROM accounts WHERE project_id = 1234) - (SELECT count(*) FROM c)
+UNION ALL SELECT 'candidates', is_churned, count(*) FROM c GROUP BY is_churned
+UNION ALL SELECT 'level_on_anchor', is_churned, count(*) FROM lv GROUP BY is_churned
+UNION ALL SELECT 'paid_to_anchor', is_churned, count(*) FROM pay GROUP BY is_churned
+"""
+
+
+def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many game accounts each labelling rule keeps: candidates per class, then those with a
+    level reading in range on the anchor day, then those with a payment up to the anchor (the
+    labelled cohort).  Every count is an aggregate over the tables; nothing is sampled."""
+    t = Tables(spark, root)
+    start, end = CHURN_WINDOW
+    game = t.accounts.filter(F.col("project_id") == C.GAME_PROJECT)
+    cand = C.churn_candidates(t.accounts, start, end, seed=SEED)
+    levels = C.level_on_anchor(cand, t.level_snaps).filter(F.col("level").between(1, 100))
+    with_level = cand.join(levels, ["user_id", "login_last_dt"], "inner")
+    payers = C.spend_to_anchor(with_level, t.payment_days, end=end, payers_only=True)
+    paid = with_level.join(payers, "user_id", "left_semi")
+
+    def per_class(df, stage):
+        return df.groupBy("is_churned").agg(F.count(F.lit(1)).alias("accounts")).select(
+            F.lit(stage).alias("stage"), "is_churned", "accounts")
+
+    def overall(df, stage):
+        return df.agg(F.count(F.lit(1)).alias("accounts")).select(
+            F.lit(stage).alias("stage"), F.lit(None).cast("int").alias("is_churned"), "accounts")
+
+    unlabelled = game.join(cand.select("user_id"), "user_id", "left_anti")
+    return reduce(DataFrame.unionByName, [overall(game, "game_accounts"), overall(unlabelled, "not_labelled"),
+                                          per_class(cand, "candidates"), per_class(with_level, "level_on_anchor"),
+                                          per_class(paid, "paid_to_anchor")])
