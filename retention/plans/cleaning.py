@@ -156,7 +156,8 @@ def fit_preparer(wide: DataFrame, **kwargs) -> R.PreparerModel:
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:
     """The wide dataset cleaned with statistics learned on labelled players, applied to all
     players: built-in rules per column family, the default rule elsewhere, then zeros."""
-    wide = wide_dataset(spark, root)
+    from ..session import checkpoint
+    wide = checkpoint(wide_dataset(spark, root))  # read by three statistics passes and the transform
     return fit_preparer(wide).transform(wide)
 
 
@@ -225,5 +226,6 @@ def prepare_simple(spark: SparkSession, root: str) -> DataFrame:
     """The earlier preparer: named rules only (fixed age bounds, payment-gap repair, ping median of
     non-negative values, core type without Other), then zeros; statistics come from the frame
     being cleaned."""
-    wide = wide_dataset(spark, root)
+    from ..session import checkpoint
+    wide = checkpoint(wide_dataset(spark, root))
     return R.Preparer(preset="simple", defaultRule=False).fit(wide).transform(wide)
