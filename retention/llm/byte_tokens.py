@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 0
-MAX_CHUNKS = 600_000
+MAX_CHUNKS = 400_000
 BLOCK_BYTES = 4_000_000
 _WHITE, _VISIBLE = r"[\s\x0b\x{85}\p{Z}]", r"[^\s\x0b\x{85}\p{Z}]"
 _JOINED = 200
