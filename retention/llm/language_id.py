@@ -21,6 +21,8 @@ from retention.llm.byte_tokens import text_blocks
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 BLOCK_BYTES = 1_000_000
+#: A text is ambiguous if the best language is less than this many times as likely as the next.
+CLOSE = 1.25
 #: Letters in lower case, other characters as one space; bytes of other scripts stay as they are.
 _FOLD = np.full(256, 32, np.uint64)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
@@ -45,6 +47,8 @@ def _grams(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 for each language: all ways to split up to seven languages, else random well-spread ones."""
+    if not languages:
+        return np.zeros((0, 0))
     if languages <= 7:
         splits = [(1, *rest) for rest in product((1, -1), repeat=max(languages - 1, 0)) if -1 in rest]
         return np.array(splits, float).reshape(-1, languages).T
@@ -82,7 +86,7 @@ class LanguageModel:
             ranked = np.sort(odds, axis=1)
             best += [self.languages[i] for i in odds.argmax(axis=1)]
             score.append(ranked[:, -1])
-            close.append(ranked[:, -1] < 2 * ranked[:, -2] if len(self.languages) > 1 else np.zeros(len(block), bool))
+            close.append(ranked[:, -1] < CLOSE * ranked[:, -2] if len(self.languages) > 1 else np.zeros(len(block), bool))
         return best, np.concatenate([*score, []]), np.concatenate([*close, []]).astype(bool)
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from retention.llm.byte_tokens import END_ID, byte_tokens, text_blocks
 
@@ -58,7 +59,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             .withColumn("start", F.col("before") + F.col("start_in_part")).drop("part", "start_in_part", "before"))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
     from zlib import crc32
