@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash, seeded_uniform
+from ..session import checkpoint
 from .sampling import hash_rank
 
 
@@ -32,46 +33,47 @@ def synthetic_count(majority: int, minority: int, ratio: float) -> int:
     return max(0, math.floor(ratio * majority) - minority)
 
 
-_EMPTY = {"qkey": "int64", "rkey": "int64", "d2": "float64"}
-CHUNK_ROWS = 2048  # query rows per distance chunk: CHUNK_ROWS x block rows doubles in memory
+CHUNK_ROWS = 512  # query rows per distance chunk: CHUNK_ROWS x block rows doubles in memory
+PAIR_ROWS = 65_536  # pairs whose exact distance is taken at once
 
 
-def _top_k(qx, qk, rx, rk, k: int, out: list) -> None:
-    """Top ``k`` reference rows per query row (exact squared distance, ties by key)."""
+def _top_k(qx, qk, rx, rk, k: int):
+    """Per chunk of query rows, their top ``k`` reference rows (exact squared distance, ties by key).
+
+    Distances from one matrix product are exact but for rounding, so every row up to the k-th of
+    them plus that rounding is a candidate, however many tie there.
+    """
     rn = (rx * rx).sum(1)
     for lo in range(0, qx.shape[0], CHUNK_ROWS):
         q, keys = qx[lo:lo + CHUNK_ROWS], qk[lo:lo + CHUNK_ROWS]
-        approx = (q * q).sum(1)[:, None] + rn[None, :] - 2.0 * q @ rx.T
+        qn = (q * q).sum(1)
+        approx = qn[:, None] + rn[None, :] - 2.0 * q @ rx.T
         approx[keys[:, None] == rk[None, :]] = np.inf
-        take = min(k + 8, rx.shape[0])
-        if take < rx.shape[0]:
-            cand = np.argpartition(approx, take - 1, axis=1)[:, :take]
-        else:
-            cand = np.tile(np.arange(rx.shape[0]), (q.shape[0], 1))
-        for i in range(q.shape[0]):
-            c = cand[i][rk[cand[i]] != keys[i]]
-            if c.size == 0:
-                continue
-            d2 = ((rx[c] - q[i]) ** 2).sum(1)
-            order = np.lexsort((rk[c], d2))[:k]
-            out.append(pd.DataFrame({"qkey": np.full(order.size, keys[i]), "rkey": rk[c][order], "d2": d2[order]}))
+        at = min(k, rx.shape[0]) - 1
+        limit = np.partition(approx, at, axis=1)[:, at] + 1e-9 * (qn + rn.max() + 1)
+        rows, cols = np.nonzero((approx <= limit[:, None]) & np.isfinite(approx))
+        d2 = np.concatenate([((rx[cols[i:i + PAIR_ROWS]] - q[rows[i:i + PAIR_ROWS]]) ** 2).sum(1)
+                             for i in range(0, rows.size, PAIR_ROWS)] or [np.zeros(0)])
+        order = np.lexsort((rk[cols], d2, rows))
+        rows, cols, d2 = rows[order], cols[order], d2[order]
+        best = np.arange(rows.size) - np.searchsorted(rows, rows) < k
+        yield pd.DataFrame({"qkey": keys[rows[best]], "rkey": rk[cols[best]], "d2": d2[best]})
 
 
 def _knn_pair(k: int):
     """Both directions of one unordered block pair: rows of the lower block against the upper
     one and back (a block paired with itself once)."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out: list = []
         lo_blk, hi_blk = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
         x = np.stack(pdf["features"].to_numpy()).astype("float64")
         keys = pdf["key"].to_numpy(dtype="int64")
         own = pdf["_blk"].to_numpy()
         a, b = own == lo_blk, own == hi_blk
-        _top_k(x[a], keys[a], x[b], keys[b], k, out)
-        if lo_blk != hi_blk:
-            _top_k(x[b], keys[b], x[a], keys[a], k, out)
-        if not out:
-            return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in _EMPTY.items()})
+        out = [pd.DataFrame({"qkey": keys[:0], "rkey": keys[:0], "d2": x[:0, 0]})]
+        if a.any() and b.any():
+            out += _top_k(x[a], keys[a], x[b], keys[b], k)
+            if lo_blk != hi_blk:
+                out += _top_k(x[b], keys[b], x[a], keys[a], k)
         return pd.concat(out, ignore_index=True)
     return run
 
@@ -113,7 +115,8 @@ def smote(df: DataFrame, key: str = "user_id", label: str = "is_churned", featur
     if extra == 0 or b == 0:
         return original
     minority = df.filter(F.col(label) == minority_label).select(F.col(key).alias("key"), F.col(features).alias("features"))
-    nbrs = nearest_neighbours(minority, k, block_rows, seed, count=b)
+    # Read twice below: the search itself runs once.
+    nbrs = checkpoint(nearest_neighbours(minority, k, block_rows, seed, count=b))
     avail = nbrs.groupBy(F.col("qkey").alias("key")).agg(F.count(F.lit(1)).alias("_kk"))
     per, rest = divmod(extra, b)
     ranked = hash_rank(minority, "key", f"{seed}:base", out="_r")
