@@ -86,12 +86,10 @@ def stable_order(df: DataFrame, rows: int | None = None) -> DataFrame:
     """A fixed-count hash partitioning and a sort inside each partition on a stable row id, so
     that estimators sampling per partition (bootstrap, subsampling) see the same rows in the
     same places on every run, whatever order shuffles delivered them in.  The partition count
-    follows the row count (iterative fits pay a per-task cost every round), capped by the
-    session's shuffle partitions."""
+    follows the row count alone, so no session setting changes a fitted model."""
     keys = [k for k in ("row_id", "user_id") if k in df.columns][:1]
     keys = keys + ["features"] if "features" in df.columns else keys
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    n = cap if rows is None else max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+    n = max(1, -(-(df.count() if rows is None else rows) // ROWS_PER_PARTITION))
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 

@@ -12,19 +12,6 @@ from pyspark.sql import functions as F
 from ..functions.numbers import col_of
 
 
-# Inputs the optimizer estimates below this size are small enough for Spark's single-task
-# exact ``percentile``; larger ones use the distributed exact method.
-SINGLE_TASK_QUANTILE_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan (from file sizes; no job runs)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
 def _running_counts(batches):
     """Inside one range partition sorted by (name, value): rows of the same column before each
     value, carried across Arrow batches."""
@@ -44,9 +31,22 @@ def _running_counts(batches):
         yield out
 
 
-def _holds(rank: str):
-    """The distinct value's rows cover the given 0-based rank."""
-    return (F.col(rank) >= F.col("before")) & (F.col(rank) < F.col("before") + F.col("n"))
+def _pick_ranks(ranks: dict, offsets: dict):
+    """Values at the wanted 0-based ranks of each column, from batches of running counts."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            found = []
+            for (pid, name), g in pdf.groupby(["pid", "name"], sort=False):
+                before = g["local_before"].to_numpy() + offsets[(pid, name)]
+                wanted = ranks[name][(ranks[name] >= before[0]) & (ranks[name] < before[-1] + g["n"].iloc[-1])]
+                at = np.searchsorted(before, wanted, side="right") - 1
+                found.append(pd.DataFrame({"name": name, "rank": wanted, "value": g["value"].to_numpy()[at]}))
+            if found:
+                yield pd.concat(found, ignore_index=True)
+    return run
 
 
 def exact_quantiles_long(long: DataFrame, levels: dict[str, list[float]], partitions: int | None = None,
@@ -54,13 +54,12 @@ def exact_quantiles_long(long: DataFrame, levels: dict[str, list[float]], partit
     """Exact interpolated quantiles of every column of a long (name, value[, weight]) frame.
 
     Values are reduced to distinct (name, value) counts (a hot value becomes one row), range-
-    partitioned and sorted, and each partition computes running counts locally; a small table
-    of per-partition totals turns those into global ranks.  The values at ranks floor(h) and
-    floor(h) + 1, h = (n - 1) q, are picked with a join against a small table of targets.  No
-    task holds more than one range partition.
+    partitioned and sorted, and each partition computes running counts locally; the totals per
+    partition turn those into global ranks.  Each partition then looks up the wanted ranks,
+    floor(h) and floor(h) + 1 with h = (n - 1) q, among its own values.
     """
     from ..session import checkpoint
-    from pyspark.sql import Window
+    import numpy as np
     spark = long.sparkSession
     w = F.col(weight) if weight else F.lit(1)
     counts = (long.filter(F.col("value").isNotNull()).groupBy("name", "value")
@@ -68,44 +67,34 @@ def exact_quantiles_long(long: DataFrame, levels: dict[str, list[float]], partit
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = counts.repartitionByRange(parts, "name", "value").sortWithinPartitions("name", "value")
     local = checkpoint(ranged.mapInPandas(_running_counts, "name string, value double, n long, pid int, local_before long"))
-    totals = local.groupBy("pid", "name").agg(F.sum("n").alias("_pn"))
-    wo = Window.partitionBy("name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (range partition, column).
-    offsets = totals.select("pid", "name", F.coalesce(F.sum("_pn").over(wo), F.lit(0)).alias("_off"),
-                            F.sum("_pn").over(Window.partitionBy("name")).alias("_total"))
-    ranked = local.join(F.broadcast(offsets), ["pid", "name"]).select(
-        "name", "value", "n", (F.col("_off") + F.col("local_before")).alias("before"), "_total")
-    sizes = {r["name"]: r["_total"] for r in offsets.select("name", "_total").distinct().collect()}
-    targets = []
-    for name, qs in levels.items():
-        total = sizes.get(name)
-        for q in qs:
-            if not total:
-                continue
+    # One row per (range partition, column), and one rank or two per requested level, reach the driver.
+    parts_of: dict[str, list] = {}
+    for r in local.groupBy("name", "pid").agg(F.sum("n").alias("rows")).collect():
+        parts_of.setdefault(r["name"], []).append((r["pid"], r["rows"]))
+    offsets, ranks, at = {}, {}, {}
+    for name, parts_rows in parts_of.items():
+        total = 0
+        for pid, rows in sorted(parts_rows):
+            offsets[(pid, name)] = total
+            total += rows
+        for q in levels.get(name, []):
             h = (total - 1) * q
-            k0 = int(h // 1)
-            targets.append((name, float(q), k0, min(k0 + 1, total - 1), float(h - k0)))
+            at[(name, float(q))] = (int(h), min(int(h) + 1, total - 1), h - int(h))
+        ranks[name] = np.array(sorted({k for (n, _), (a, b, _) in at.items() if n == name for k in (a, b)}), dtype="int64")
+    picked = local.mapInPandas(_pick_ranks(ranks, offsets), "name string, rank long, value double")
+    values = {(r["name"], r["rank"]): r["value"] for r in picked.collect()} if at else {}
     out = {(name, float(q)): None for name, qs in levels.items() for q in qs}
-    if not targets:
-        return out
-    tdf = spark.createDataFrame(targets, "name string, q double, k0 long, k1 long, frac double")
-    hits = (ranked.join(F.broadcast(tdf), "name").filter(_holds("k0") | _holds("k1"))
-                  .groupBy("name", "q", "frac").agg(F.max(F.when(_holds("k0"), F.col("value"))).alias("x0"),
-                                                    F.max(F.when(_holds("k1"), F.col("value"))).alias("x1")))
-    for r in hits.collect():
-        x0, x1 = r["x0"], r["x1"]
-        out[(r["name"], r["q"])] = x0 + r["frac"] * (x1 - x0) if r["frac"] else x0
+    for (name, q), (low, high, part) in at.items():
+        x0, x1 = values[(name, low)], values[(name, high)]
+        out[(name, q)] = x0 + part * (x1 - x0) if part else x0
     return out
 
 
-def quantiles(df: DataFrame, specs: dict[str, tuple], relative_error: float | None = None,
-              method: str = "auto") -> dict[str, float | None]:
+def quantiles(df: DataFrame, specs: dict[str, tuple], relative_error: float | None = None) -> dict[str, float | None]:
     """Exact quantiles with linear interpolation at ``(n - 1) q`` (NULLs skipped).
 
-    ``specs`` maps a result name to ``(column or expression, q)``.  ``method``: 'single' runs
-    Spark's exact ``percentile`` (one pass, each column's distinct values in one final task),
-    'distributed' the range-partitioned exact method, 'auto' picks by the optimizer's size
-    estimate.  With ``relative_error`` the Greenwald-Khanna sketch is used instead.
+    ``specs`` maps a result name to ``(column or expression, q)``.  With ``relative_error``
+    the Greenwald-Khanna sketch is used instead.
     """
     if not specs:
         return {}
@@ -113,11 +102,6 @@ def quantiles(df: DataFrame, specs: dict[str, tuple], relative_error: float | No
         row = df.agg(*[F.percentile_approx(col_of(c).cast("double"), float(q), int(1 / relative_error)).alias(k)
                        for k, (c, q) in specs.items()]).first()
         return {k: (None if row[k] is None else float(row[k])) for k in specs}
-    if method == "auto":
-        method = "single" if estimated_bytes(df) < SINGLE_TASK_QUANTILE_BYTES else "distributed"
-    if method == "single":
-        row = df.agg(*[F.percentile(col_of(c).cast("double"), float(q)).alias(k) for k, (c, q) in specs.items()]).first()
-        return {k: (None if row[k] is None else float(row[k])) for k in specs}
     exprs, levels, index = {}, {}, {}
     for k, (c, q) in specs.items():
         key = str(col_of(c))
@@ -164,7 +148,9 @@ def guarded_corr(a, b) -> Column:
     a, b = col_of(a).cast("double"), col_of(b).cast("double")
     a_ = F.when(b.isNotNull(), a)
     b_ = F.when(a.isNotNull(), b)
-    return F.try_divide(F.covar_samp(a_, b_), F.stddev_samp(a_) * F.stddev_samp(b_))
+    # Rounding can leave a constant side a tiny deviation, so constancy is told from its bounds.
+    varies = (F.min(a_) < F.max(a_)) & (F.min(b_) < F.max(b_))
+    return F.when(varies, F.try_divide(F.covar_samp(a_, b_), F.stddev_samp(a_) * F.stddev_samp(b_)))
 
 
 def correlations_with(df: DataFrame, target: str, cols) -> dict[str, float | None]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .stats import SINGLE_TASK_QUANTILE_BYTES, estimated_bytes, exact_quantiles_long, numeric_columns
+from .stats import exact_quantiles_long, numeric_columns
 
 MAX_BINS = 20
 
@@ -96,13 +96,9 @@ def numeric_bins(df: DataFrame, label: str, variables, max_bins: int = MAX_BINS,
     vals = counts.filter(F.col("value").isNotNull()).persist()
     nulls = counts.filter(F.col("value").isNull()).select("VAR_NAME", F.col("_n").alias("COUNT"), F.col("_e").alias("EVENT"))
     levels = _levels(max_bins)
-    if estimated_bytes(df) < SINGLE_TASK_QUANTILE_BYTES:
-        qs = {r["VAR_NAME"]: r["q"] for r in
-              vals.groupBy("VAR_NAME").agg(F.percentile("value", F.array(*[F.lit(x) for x in levels]), F.col("_n")).alias("q")).collect()}
-    else:
-        long = vals.select(F.col("VAR_NAME").alias("name"), "value", "_n")
-        found = exact_quantiles_long(long, {v: levels for v in variables}, weight="_n")
-        qs = {v: [found[(v, x)] for x in levels] for v in variables if found[(v, levels[0])] is not None}
+    long = vals.select(F.col("VAR_NAME").alias("name"), "value", "_n")
+    found = exact_quantiles_long(long, {v: levels for v in variables}, weight="_n")
+    qs = {v: [found[(v, x)] for x in levels] for v in variables if found[(v, levels[0])] is not None}
     at = {x: i for i, x in enumerate(levels)}
     cands = []
     for var, q in qs.items():
