@@ -23,10 +23,9 @@ def date_lit(value) -> Column:
 
 
 def ts_lit(value) -> Column:
-    """A zone-less timestamp literal at midnight of a date, or of a given datetime."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    return F.lit(dt.datetime.combine(as_date(value), dt.time())).cast("timestamp_ntz")
+    """A zone-less timestamp literal at midnight of a date, or of a given datetime, in any machine's zone."""
+    moment = value if isinstance(value, dt.datetime) else dt.datetime.combine(as_date(value), dt.time())
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
 def day_offset(anchor, day) -> Column:
