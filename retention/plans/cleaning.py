@@ -196,10 +196,10 @@ def cluster_features(spark: SparkSession, root: str) -> DataFrame:
     """k-means (k = 4) on prepared, unscaled fields, fitted on labelled players; one flag per
     cluster for every player.  The fitted centres are saved for scoring."""
     from ..operators.derived import fit_derived
-    from ..session import work_dir
+    from ..session import job_dir
     prepared = _prepared(spark, root)
     model = fit_derived(labelled(prepared), derived_fields(prepared), clusters=4, components=0)
-    model.write().overwrite().save(f"{work_dir(spark, 'cluster_features')}/model")
+    model.write().overwrite().save(f"{job_dir(spark, root, 'cluster_features')}/model")
     out = model.transform(prepared.select("user_id", *derived_fields(prepared)))
     return out.select("user_id", *[f"cluster_{i}" for i in range(4)])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import daily
 from ..operators.features import (Source, auto_intervals, dedupe_by_key, feature_dataset, first_anchor,
                                   interval_column_names, interval_means)
-from ..session import work_dir
+from ..session import job_dir
 from ..sources.tables import Tables
 from .presets import DAILY_SOURCES, PROFILE_COLUMNS, WEEKS, daily_sources
 
@@ -72,7 +72,7 @@ def write_feature_dataset(df: DataFrame, out_dir: str) -> DataFrame:
 
 def build_feature_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Flagship job: the wide dataset, written under the shared folder and returned."""
-    return write_feature_dataset(wide_dataset(spark, root), work_dir(spark, "feature_dataset"))
+    return write_feature_dataset(wide_dataset(spark, root), job_dir(spark, root, "feature_dataset"))
 
 
 # --- caller-given and automatic intervals -----------------------------------------------

@@ -8,9 +8,7 @@ oversampled with SMOTE; the test part and every held-out fold never are.
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import random
 from itertools import product
 
@@ -25,7 +23,7 @@ from ..operators.metrics import METRIC_COLUMNS, binary_metrics
 from ..operators.sampling import stratified_folds
 from ..operators.smote import smote
 from ..operators.stats import correlations_with
-from ..session import checkpoint, path_exists, work_dir
+from ..session import checkpoint, job_dir, path_exists
 from ..sources.csv import write_plain_csv
 from .cleaning import feature_columns, fit_preparer, labelled
 from .features import wide_dataset, write_feature_dataset
@@ -155,12 +153,8 @@ def tree_importance(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the saved churn model ---------------------------------------------------------------
 
-def _slug(root: str) -> str:
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-
-
 def model_dir(spark: SparkSession, root: str) -> str:
-    return work_dir(spark, "churn_model", _slug(root))
+    return job_dir(spark, root, "churn_model")
 
 
 def correlation_ranking(prepared_labelled: DataFrame, threshold: float, drop_less: bool = False) -> list[tuple]:
@@ -233,9 +227,8 @@ def export_predictions(scores: DataFrame, out: str) -> None:
 
 
 def churn_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of every unlabelled cohort player from the saved model (fitted first if absent)."""
+    """Scores of every unlabelled cohort player from the saved model; fails when none was fitted."""
     out = model_dir(spark, root)
-    churn_model_fit(spark, root)
     bundle, _ = load_churn_model(spark, out)
     wide = wide_dataset(spark, root).filter(F.col("is_churned").isNull())
     path = f"{out}/scores"
@@ -254,7 +247,7 @@ def flagged_players(spark: SparkSession, root: str) -> DataFrame:
 def churn_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables to saved model and exported scores in one run; every output is overwritten,
     so a rerun after a stop never duplicates anything."""
-    out = work_dir(spark, "churn_end_to_end", _slug(root))
+    out = job_dir(spark, root, "churn_end_to_end")
     wide = write_feature_dataset(wide_dataset(spark, root), f"{out}/dataset")
     bundle, _ = fit_churn_model(spark, wide, f"{out}/model")
     prep = bundle.stages[0]

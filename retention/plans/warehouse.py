@@ -11,7 +11,7 @@ from ..functions.hashing import duckdb_uniform
 from ..functions.numbers import is_bad_decimal_text, plain_decimal
 from ..operators import cohort as C
 from ..operators import daily
-from ..session import work_dir
+from ..session import job_dir
 from ..sources import warehouse as W
 from ..sources.tables import Tables
 from .presets import AGE_AS_OF, CHURN_WINDOW, LOG_SPAN, SEED
@@ -51,7 +51,7 @@ def cohort_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_cohort(spark: SparkSession, root: str) -> DataFrame:
     """The labelled cohort: written as a table (replacing it), audited, and returned."""
-    out = work_dir(spark, "churn_cohort")
+    out = job_dir(spark, root, "churn_cohort")
     table = W.stage_table(cohort_frame(spark, root), f"{out}/sample")
     W.audit_rows(table, "sample").write.mode("overwrite").parquet(f"{out}/audit")
     return table
@@ -115,7 +115,7 @@ def profiles_frame(spark: SparkSession, root: str, sample: DataFrame | None = No
 
 def player_profile_build(spark: SparkSession, root: str) -> DataFrame:
     """Static profiles of cohort players, written as a table (replacing it) and returned."""
-    return W.stage_table(profiles_frame(spark, root), f"{work_dir(spark, 'player_profile_build')}/profiles")
+    return W.stage_table(profiles_frame(spark, root), f"{job_dir(spark, root, 'player_profile_build')}/profiles")
 
 
 ACCOUNT_MILESTONES_SQL = """
@@ -201,7 +201,7 @@ def staged_warehouse_load(spark: SparkSession, root: str, start_with: str | None
         sample=lambda: cohort_frame(spark, root),
         profiles=lambda staged: C.cohort_profiles(staged("sample"), t.accounts, t.soc_records, AGE_AS_OF),
         tables=t)
-    return W.staged_load(spark, builders, work_dir(spark, "staged_warehouse_load"), start_with=start_with,
+    return W.staged_load(spark, builders, job_dir(spark, root, "staged_warehouse_load"), start_with=start_with,
                          export_csv=export_csv)
 
 
@@ -246,7 +246,7 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     checks = reduce(DataFrame.unionByName, [quality_checks(t.get(n), n) for n in QUALITY_TABLES])
-    out = work_dir(spark, "log_quality_report")
+    out = job_dir(spark, root, "log_quality_report")
     checks.write.mode("overwrite").parquet(f"{out}/checks")
     checked = spark.read.parquet(f"{out}/checks")
     (checked.filter(F.size("reasons") > 0)
@@ -262,7 +262,8 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(has("negative_metric"), F.col("_copies")).otherwise(0)).alias("negative_metric"),
         F.sum(F.when(has("bad_text"), F.col("_copies")).otherwise(0)).alias("bad_text"),
         F.sum(F.when(has("out_of_span"), F.col("_copies")).otherwise(0)).alias("out_of_span"))
-    return report.select("table_name", *[F.col(c).cast("long") for c in
+    tables = spark.createDataFrame([(n,) for n in QUALITY_TABLES], "table_name string")
+    return tables.join(report, "table_name", "left").select("table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
                                          ("rows", "repeated", "null_metric", "negative_metric", "bad_text", "out_of_span")])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import woe as W
 from ..operators.features import dedupe_by_key
 from ..operators.sampling import stratified_split
-from ..session import checkpoint, work_dir
+from ..session import checkpoint, job_dir
 from ..sources.tables import Tables
 from .features import wide_dataset
 from .presets import SEED
@@ -112,7 +112,7 @@ def woe_encode(spark: SparkSession, root: str, seed=SEED) -> DataFrame:
              .filter(F.col("split") == "train").select("user_id"))
     train_rows = labelled.join(train, "user_id", "left_semi")
     bins = fit_woe_bins(train_rows, WOE_ENCODED, ["gender"])
-    path = f"{work_dir(spark, 'woe_encode')}/bins"
+    path = f"{job_dir(spark, root, 'woe_encode')}/bins"
     bins.write.mode("overwrite").parquet(path)
     bins = spark.read.parquet(path)
     return W.woe_encode(players, bins, ["level", "donate_total", "gender"], numeric=set(WOE_ENCODED))

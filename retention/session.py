@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -67,6 +68,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+def job_dir(spark: SparkSession, root: str, job: str) -> str:
+    """The output folder of a job over one table root; another root, as given, has another folder."""
+    return work_dir(spark, job, hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12])
+
+
 def checkpoint(df):
     """Cut lineage by writing the frame to the shared checkpoint folder (survives executor loss)."""
     shared_dir(df.sparkSession)

@@ -130,25 +130,71 @@ def test_numeric_bins_match_brute_force(spark):
     assert all(r["IV"] == pytest.approx(got[0]["IV"]) for r in got)
 
 
-def test_distributed_quantiles_match_numpy(spark):
+def test_quantiles_match_numpy(spark):
     from retention.operators.stats import quantiles
     rng = np.random.default_rng(3)
     a = [None if i % 11 == 0 else float(v) for i, v in enumerate(np.round(rng.normal(50, 20, 3000), 2))]
     a += [42.0] * 1000  # one value holding a quarter of the rows
     df = spark.createDataFrame([(v,) for v in a], "a double")
     levels = [0.0, 0.05, 0.25, 0.5, 0.9, 0.95, 1.0]
-    got = quantiles(df, {str(q): ("a", q) for q in levels}, method="distributed")
+    got = quantiles(df, {str(q): ("a", q) for q in levels})
     values = np.array([v for v in a if v is not None])
     for q in levels:
         assert got[str(q)] == pytest.approx(float(np.quantile(values, q)), abs=1e-9)
 
 
-def test_numeric_bins_same_on_both_quantile_paths(spark, monkeypatch):
+def test_numeric_bins_same_in_any_partitioning(spark):
     rng = np.random.default_rng(9)
     x = np.round(rng.exponential(5.0, 800), 1).tolist()
     y = (rng.random(800) < 0.15).astype(int).tolist()
     df = spark.createDataFrame(list(zip(x, y)), "x double, y int")
-    single = sorted(map(tuple, W.numeric_bins(df, "y", ["x"]).collect()), key=str)
-    monkeypatch.setattr(W, "SINGLE_TASK_QUANTILE_BYTES", 0)
-    distributed = sorted(map(tuple, W.numeric_bins(df, "y", ["x"]).collect()), key=str)
-    assert single == distributed
+    results = [sorted(map(tuple, W.numeric_bins(df.repartition(n), "y", ["x"]).collect()), key=str) for n in (1, 7)]
+    assert results[0] == results[1]
+
+
+def test_identical_points_have_the_lowest_keys_as_neighbours(spark):
+    from retention.operators.smote import nearest_neighbours
+    for order in (1, -1):
+        df = spark.createDataFrame([(i, [0.1, 0.7]) for i in range(100)][::order], "key long, features array<double>")
+        found = {}
+        for r in nearest_neighbours(df, 5, block_rows=30).orderBy("nn").collect():
+            found.setdefault(r["qkey"], []).append(r["rkey"])
+        assert found == {i: [k for k in range(6) if k != i][:5] for i in range(100)}
+
+
+def test_neighbours_equal_brute_force(spark):
+    from retention.operators.smote import nearest_neighbours
+    x = np.round(np.random.default_rng(5).normal(size=(150, 3)), 1)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "key long, features array<double>")
+    got = sorted((r["qkey"], r["nn"], r["rkey"]) for r in nearest_neighbours(df, 4, block_rows=40).collect())
+    d2 = ((x[:, None] - x[None]) ** 2).sum(2)
+    want = [(i, n, j) for i in range(150) for n, j in enumerate([j for j in np.lexsort((range(150), d2[i])) if j != i][:4])]
+    assert got == want
+
+
+def test_constant_columns_have_no_correlation(spark):
+    from retention.operators.stats import correlations_with
+    rows = [(0.1, float(i % 7), i % 2) for i in range(103 * 4)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "c double, v double, y int")
+    found = correlations_with(df, "y", ["c", "v"])
+    assert found["c"] is None and found["v"] is not None
+
+
+def test_timestamp_literals_ignore_the_machine_zone(spark, monkeypatch):
+    import time
+    from retention.functions.dates import ts_lit
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert spark.range(1).select(ts_lit("2019-09-01").cast("string")).first()[0] == "2019-09-01 00:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_prepare_simple_leaves_no_null(spark, sf0001):
+    from pyspark.sql import functions as F
+    from retention.plans.cleaning import prepare_simple
+    df = prepare_simple(spark, sf0001)
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns if c not in ("user_id", "is_churned")]).first()
+    assert not any(nulls)
