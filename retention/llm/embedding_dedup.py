@@ -60,6 +60,7 @@ def _vectors(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _decode(batches: Iterator[pa.RecordBatch], codewords: int, hits: float) -> Iterator[pa.RecordBatch]:
+    """The same rows with ``caps``, the sorted numbers of the directions whose cap each vector lies in."""
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
             part = pa.Table.from_batches([batch.slice(start, BLOCK)])
@@ -68,13 +69,26 @@ def _decode(batches: Iterator[pa.RecordBatch], codewords: int, hits: float) -> I
             for dimension in np.unique(size):
                 rows = np.flatnonzero(size == dimension)
                 found = [*directions(unit(values[at[rows][:, None] + np.arange(dimension)]), codewords, hits)]
-                count = np.array([len(x) for x in found])
-                taken = part.take(np.repeat(rows, count))
-                caps = np.concatenate(found) + (int(dimension) << 40)
-                every = pa.ListArray.from_arrays(np.append(0, np.cumsum(count)).astype(np.int32), pa.array(caps))
-                taken = taken.append_column("caps", every.take(pa.array(np.repeat(np.arange(len(rows)), count))))
-                yield from taken.append_column("cap", pa.array(caps)).select(
-                    ["cap", "node", "weight", "vector", "caps"]).to_batches(max_chunksize=10_000)
+                ends = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
+                caps = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found) + (int(dimension) << 40)))
+                yield from part.take(pa.array(rows)).append_column("caps", caps).to_batches()
+
+
+def _meetings(coded: DataFrame, part_rows: int) -> DataFrame:
+    """Every vector once for each group in which it is compared, with the group's ``cap``, ``low`` and ``high`` part.
+
+    A cap of more than ``part_rows`` vectors is cut into parts, and any two parts meet in a group of their own, so that
+    no task holds a whole group of near copies. Caps are as many as the code has directions, which bounds the broadcast.
+    """
+    placed = coded.withColumn("cap", F.explode("caps"))
+    large = (placed.groupBy("cap").agg(F.ceil(F.count("*") / part_rows).alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    return (placed.join(F.broadcast(large), "cap", "left")
+            .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+            .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+            .select(F.xxhash64("cap", "low", "high").alias("meeting"), "cap", "low", "high", "part", "node", "weight",
+                    "vector", "caps"))
 
 
 def _shared_before(caps: list[np.ndarray], others: list[np.ndarray], cap: int) -> np.ndarray:
@@ -87,45 +101,53 @@ def _shared_before(caps: list[np.ndarray], others: list[np.ndarray], cap: int) -
     return lies[0] @ lies[1].T > 0
 
 
-def _group_links(cap: int, nodes: np.ndarray, weights: np.ndarray, vectors: np.ndarray, caps: list[np.ndarray],
-                 least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _tiles(rows: int, cut: int) -> Iterator[tuple[slice, slice]]:
+    """Blocks that compare all rows with each other or, with a ``cut``, those before it with those from it on."""
+    for i in range(0, cut or rows, BLOCK):
+        for j in range(cut or i, rows, BLOCK):
+            yield slice(i, min(i + BLOCK, cut or rows)), slice(j, min(j + BLOCK, rows))
+
+
+def _group_links(cap: int, cut: int, nodes: np.ndarray, weights: np.ndarray, vectors: np.ndarray,
+                 caps: list[np.ndarray], least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``(node, links, smallest node linked to it)`` from one group, block against block; a pair counts in one group."""
-    for i in range(0, len(nodes), BLOCK):
-        for j in range(i, len(nodes), BLOCK):
-            near = vectors[i:i + BLOCK] @ vectors[j:j + BLOCK].T >= least
-            if i == j:
-                np.fill_diagonal(near, False)
-            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            if not len(rows):
-                continue
-            near = near[np.ix_(rows, columns)]
-            rows, columns = rows + i, columns + j
-            near &= ~_shared_before([caps[r] for r in rows], [caps[c] for c in columns], cap)
-            low, low_other = nodes[rows], nodes[columns]
-            while True:
-                top = np.iinfo(np.int64).max
-                new = np.minimum(low, np.where(near, low_other, top).min(axis=1))
-                other = np.minimum(low_other, np.where(near, new[:, None], top).min(axis=0))
-                if (new == low).all() and (other == low_other).all():
-                    break
-                low, low_other = new, other
-            yield nodes[rows], near @ weights[columns], low
-            if i != j:
-                yield nodes[columns], weights[rows] @ near, low_other
+    for left, right in _tiles(len(nodes), cut):
+        near = vectors[left] @ vectors[right].T >= least
+        if left == right:
+            np.fill_diagonal(near, False)
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if not len(rows):
+            continue
+        near = near[np.ix_(rows, columns)]
+        rows, columns = rows + left.start, columns + right.start
+        near &= ~_shared_before([caps[r] for r in rows], [caps[c] for c in columns], cap)
+        low, low_other = nodes[rows], nodes[columns]
+        while True:
+            top = np.iinfo(np.int64).max
+            new = np.minimum(low, np.where(near, low_other, top).min(axis=1))
+            other = np.minimum(low_other, np.where(near, new[:, None], top).min(axis=0))
+            if (new == low).all() and (other == low_other).all():
+                break
+            low, low_other = new, other
+        yield nodes[rows], near @ weights[columns], low
+        if left != right:
+            yield nodes[columns], weights[rows] @ near, low_other
 
 
 def _verify(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "cap"):
-        cap, nodes, weights = (table[c].to_numpy() for c in ("cap", "node", "weight"))
+    for table in whole_groups(batches, "meeting"):
+        cap, low, high, part, nodes, weights = (
+            table[c].to_numpy() for c in ("cap", "low", "high", "part", "node", "weight"))
         values, at = _vectors(table["vector"])
         caps, caps_at = _vectors(table["caps"])
-        group = bounds(cap)
+        group = np.unique(np.concatenate([bounds(x) for x in (cap, low, high)]))
         found = []
         for start, stop in zip(group[:-1], group[1:], strict=True):
-            if stop - start > 1:
+            cut = int(np.searchsorted(part[start:stop], high[start])) if low[start] != high[start] else 0
+            if stop - start > 1 and (cut or low[start] == high[start]) and cut < stop - start:
                 vectors = unit(values[at[start]:at[stop]].reshape(stop - start, -1))
                 lists = [caps[caps_at[r]:caps_at[r + 1]] for r in range(start, stop)]
-                found += _group_links(cap[start], nodes[start:stop], weights[start:stop], vectors, lists, least)
+                found += _group_links(cap[start], cut, nodes[start:stop], weights[start:stop], vectors, lists, least)
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
                                              ["node", "links", "low"])
@@ -138,24 +160,24 @@ def usable(vector: Column) -> Column:
 
 
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9,
-                     codewords: int = 512, hits: float = 40) -> DataFrame:
+                     codewords: int = 512, hits: float = 40, part_rows: int = 8192) -> DataFrame:
     """``(id, n_links, component_id, kept)`` per row: links of cosine ``least`` or more, and their components.
 
     Equal vectors are compared once and count with their number. Vectors that are null, empty or zero, or that hold a
     null or non-finite component, link with nothing; vectors of different lengths do not link. ``kept`` marks the
-    smallest id of each component. A row without an id has null results.
+    smallest id of each component. A row without an id has null results. A task compares at most twice ``part_rows``
+    vectors of one direction.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    classes = checkpoint(rows.where(usable(F.col("vector")) & F.col("id").isNotNull()).groupBy("vector")
-                         .agg(F.min("id").alias("node"), F.count("*").alias("weight")))
+    classes = (rows.where(usable(F.col("vector")) & F.col("id").isNotNull()).groupBy("vector")
+               .agg(F.min("id").cast("long").alias("node"), F.count("*").alias("weight")))
     parts = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    found = checkpoint(
-        classes.repartition(parts, "node")
-        .mapInArrow(lambda b: _decode(b, codewords, hits),
-                    f"cap long, node long, weight long, vector {classes.schema['vector'].dataType.simpleString()}, "
-                    "caps array<long>")
-        .repartition("cap").sortWithinPartitions("cap")
-        .mapInArrow(lambda b: _verify(b, least), "node long, links long, low long"))
+    classes = checkpoint(classes.repartition(parts, "node").mapInArrow(
+        lambda b: _decode(b, codewords, hits),
+        f"vector {classes.schema['vector'].dataType.simpleString()}, node long, weight long, caps array<long>"))
+    found = checkpoint(_meetings(classes, part_rows).repartition("meeting")
+                       .sortWithinPartitions("meeting", "cap", "low", "high", "part")
+                       .mapInArrow(lambda b: _verify(b, least), "node long, links long, low long"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     resolved = (classes.join(links, "node", "left").join(components, "node", "left")

@@ -1,6 +1,7 @@
 """Vector and address operators against brute force over small made-up rows."""
 
 import numpy as np
+import pytest
 
 from retention.llm.embedding_dedup import embedding_groups
 from retention.llm.topk_search import integer_weights, top_k
@@ -21,7 +22,8 @@ def usable(row):
     return bool(row) and None not in row and bool(np.isfinite(row).all())
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("part_rows", [8192, 7])
+def test_groups_equal_brute_force(spark, part_rows):
     table, rows = vectors(spark)
     ids = [i for i, r in enumerate(rows) if usable(r) and any(r) and len(r) == 16]
     x = np.array([rows[i] for i in ids], float)
@@ -32,7 +34,7 @@ def test_groups_equal_brute_force(spark):
         group = np.where(near, group[None], len(rows)).min(axis=1)
     links = dict(zip(ids, near.sum(axis=1) - 1, strict=True))
     component = dict(zip(ids, group, strict=True))
-    got = embedding_groups(table).collect()
+    got = embedding_groups(table, part_rows=part_rows).collect()
     assert len(got) == len(rows)
     for r in got:
         i = r["vec_id"]
