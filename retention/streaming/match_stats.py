@@ -6,25 +6,22 @@ Plan:
   apart the copies arrive (copies share their start time, so the day is part of the key);
 * a streaming ``groupBy(day, player)`` keeps complete running aggregates in the state store
   and, in ``update`` mode, emits the full new values of every (day, player) a batch touched;
-* ``foreachBatch`` upserts those rows into a Parquet table partitioned by day: the touched
-  days are rewritten with the new rows replacing the old ones.
-
-Because every emitted row carries complete values rather than deltas, replaying a batch after
-a failure rewrites the same rows: the table never counts a result twice.  Offsets and state
-live in the checkpoint folder, so a stopped job resumes where it left off.  No watermark is
-set: results are accepted however late they arrive, so dedupe state grows with the number
-of results (use the RocksDB state store for large streams).
+* ``foreachBatch`` writes those rows to a folder of their own, named by the batch id, and the
+  table's reader takes the newest row of every (day, player).
+
+A batch that is run again after a failure replaces its own folder and no other, so the job can
+stop at any point, also in the middle of a write: no result is lost or counted twice.  Offsets
+and state live in the checkpoint folder; a table belongs to one checkpoint folder.  No watermark
+is set: results are accepted however late they arrive, so dedupe state grows with the number of
+results (use the RocksDB state store for large streams).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import nan_to_null
-from ..session import path_exists
 
 KEYS = ["log_dt", "user_id"]
 COLUMNS = ["log_dt", "user_id", "avg_min_ping", "kd", "win_rate", "leavings_rate", "session_player", "matches"]
@@ -44,31 +41,9 @@ def daily_stats_stream(results: DataFrame) -> DataFrame:
     return agg.select(*COLUMNS)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def upsert_days(batch: DataFrame, table: str) -> None:
-    """Replace the rows of the batch's (day, player) keys in the day-partitioned table."""
-    spark = batch.sparkSession
-    days = [r["log_dt"] for r in batch.select("log_dt").distinct().collect()]
-    if not days:
-        return
-    merged = batch
-    if path_exists(spark, table):
-        current = spark.read.parquet(table).filter(F.col("log_dt").isin(days)).select(*COLUMNS)
-        kept = current.join(batch.select(*KEYS), KEYS, "left_anti")
-        merged = kept.unionByName(batch)
-    # Staged first: the touched partitions cannot be read and overwritten in one job.
-    staging = f"{table}.staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
-    try:
-        (spark.read.parquet(staging).repartition("log_dt").write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("log_dt").parquet(table))
-    finally:
-        _delete(spark, staging)
+def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Put the new values of the (day, player) keys that a batch touched into the table."""
+    batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
 def start_match_stats(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
@@ -83,11 +58,14 @@ def start_match_stats(spark: SparkSession, source: str, schema, table: str, chec
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = daily_stats_stream(reader.parquet(source))
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                    .foreachBatch(lambda df, _batch_id: upsert_days(df, table)))
+                    .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_match_stats(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
+    """The daily table: for every (day, player) the row of the last batch that touched it."""
+    newest = F.max(F.struct("batch", *[c for c in COLUMNS if c not in KEYS])).alias("newest")
+    rows = spark.read.parquet(table).groupBy(*KEYS).agg(newest)
+    return rows.select(*KEYS, "newest.*").select(*COLUMNS)

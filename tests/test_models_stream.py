@@ -98,6 +98,27 @@ def _results(spark):
     return spark.createDataFrame(rows, schema)
 
 
+def test_stream_stopped_while_writing_loses_nothing(spark, scratch, monkeypatch):
+    results = _results(spark)
+    feed, table, ckpt = (os.path.join(scratch, p) for p in ("feed", "table", "ckpt"))
+    results.filter("received_ts < '2019-09-03'").write.parquet(os.path.join(feed, "arrival=0"))
+    MS.start_match_stats(spark, os.path.join(feed, "*"), results.schema, table, ckpt).awaitTermination()
+    results.filter("received_ts >= '2019-09-03'").write.parquet(os.path.join(feed, "arrival=1"))
+    write = MS.write_batch
+
+    def stop_halfway(batch, batch_id, path):
+        write(batch.limit(1), batch_id, path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(MS, "write_batch", stop_halfway)
+    with pytest.raises(Exception, match="stopped"):
+        MS.start_match_stats(spark, os.path.join(feed, "*"), results.schema, table, ckpt).awaitTermination()
+    monkeypatch.undo()
+    MS.start_match_stats(spark, os.path.join(feed, "*"), results.schema, table, ckpt).awaitTermination()
+    got = sorted(map(tuple, MS.read_match_stats(spark, table).collect()), key=str)
+    assert got == sorted(map(tuple, daily.daily_match_stats(results).select(*MS.COLUMNS).collect()), key=str)
+
+
 def test_stream_restart_equals_batch(spark, scratch):
     # Made-up match results: a re-sent copy arrives days later, one result arrives late.
     results = _results(spark)
