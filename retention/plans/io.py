@@ -17,4 +17,4 @@ def csv_write_roundtrip(spark: SparkSession, root: str, table: str = "churn_samp
     df = read_table(spark, root, table)
     out = f"{job_dir(spark, root, 'csv_write_roundtrip')}/{table}"
     write_csv(df, out)
-    return read_csv(spark, out, df.schema)
+    return read_csv(spark, out, df.schema, exponents=True)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.features import Source, feature_dataset, weekly_intervals
+from .csv import infer_schema, read_csv
 
 
 @dataclass
@@ -33,20 +34,34 @@ def _list(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    if ".csv" in path:
-        return spark.read.option("sep", ";").option("header", True).csv(path)
+    if _is_csv(path):
+        return read_csv(spark, path, infer_schema(spark, path))
     return spark.read.parquet(path)
 
 
+def _is_csv(path: str) -> bool:
+    return ".csv" in path.rsplit("/", 1)[-1]
+
+
+def _columns(spark: SparkSession, path: str) -> list[str]:
+    if _is_csv(path):
+        return spark.read.option("sep", ";").option("header", True).csv(path).columns
+    return spark.read.parquet(path).columns
+
+
 def discover(spark: SparkSession, folder: str, sample: str = "sample", key: str = "user_id",
              day: str = "log_dt") -> tuple[Found, list[Found]]:
-    """(cohort source, other sources in name order); fails when the cohort file is missing."""
-    entries = {n.split(".")[0]: f"{folder.rstrip('/')}/{n}" for n in _list(spark, folder)}
+    """(cohort source, other sources in name order); fails when the cohort file is missing or two
+    files have the same name but for their extension."""
+    names = _list(spark, folder)
+    entries = {n.split(".")[0]: f"{folder.rstrip('/')}/{n}" for n in names}
+    if len(entries) < len(names):
+        raise ValueError(f"several files of {folder} name the same source: {names}")
     if sample not in entries:
         raise FileNotFoundError(f"cohort source {sample!r} not found in {folder}")
     found = []
     for name, path in sorted(entries.items()):
-        cols = _read(spark, path).columns
+        cols = _columns(spark, path)
         kind = "dynamic" if day in cols else "static"
         found.append(Found(name, path, kind, [c for c in cols if c not in (key, day)]))
     cohort = next(f for f in found if f.name == sample)
