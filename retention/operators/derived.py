@@ -54,13 +54,8 @@ def nearest_centre(fields: list[str], centres: list[list[float]]) -> Column:
         for t in terms[1:]:
             total = total + t
         dists.append(total)
-    best = F.lit(0)
-    best_d = dists[0]
-    for i in range(1, len(dists)):
-        closer = dists[i] < best_d
-        best = F.when(closer, F.lit(i)).otherwise(best)
-        best_d = F.when(closer, dists[i]).otherwise(best_d)
-    return best
+    every = F.array(*dists)
+    return F.coalesce(F.array_position(every, F.array_min(every)) - 1, F.lit(0)).cast("int")
 
 
 def cluster_flags(fields: list[str], centres: list[list[float]], prefix: str = "cluster_") -> list[Column]:

@@ -89,10 +89,10 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
     inner join.  With ``dedupe`` an exact repeated log row counts once.
 
     Plan: every source is projected into one stacked schema (its own columns kept under a
-    source prefix, so a row's identity survives), joined to the anchors, deduplicated in one
-    aggregate for all sources, and reduced per user with a map-side partial aggregate.  Both
-    exchanges carry pre-aggregated rows, so neither a hot user nor a hot group of copies lands
-    in one task.
+    source prefix, so a row's identity survives), deduplicated in one aggregate for all sources,
+    joined to the anchors, and reduced per user with a map-side partial aggregate.  Copies
+    collapse before the first exchange, which spreads a user's rows over all tasks; the join
+    sees a user's few distinct rows a day, however many copies the logs hold.
     """
     all_metrics = [m for s in sources for m in s.metrics]
     if len(set(all_metrics)) != len(all_metrics):
@@ -108,11 +108,7 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
             cols.append((F.col(c) if name == src.name else F.lit(None).cast(types[(name, c)])).alias(slot))
         parts.append(src.frame.select(*cols))
     stacked = reduce(DataFrame.unionByName, parts)
-    rows = stacked.join(anchors.select(key, anchor_col), key, "inner")
-    if dedupe:
-        # Map-side partial aggregation collapses copies before the exchange, so even a row
-        # repeated a huge number of times reaches one reducer only once per map task.
-        rows = rows.dropDuplicates()
+    rows = (stacked.dropDuplicates() if dedupe else stacked).join(anchors.select(key, anchor_col), key, "inner")
     offset = day_offset(anchor_col, day_col)
     buckets = bucket_conditions(offset, intervals, add_less, add_more)
     aggs = []

@@ -6,7 +6,7 @@ aggregate passes as it can: one job for any number of medians, one for any numbe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import col_of
@@ -248,3 +248,25 @@ def profile(df: DataFrame) -> list[dict]:
                        max=row[f"max{i}"])
         out.append(rec)
     return out
+
+
+def distribution_gaps(long: DataFrame) -> DataFrame:
+    """``(name, gap)``: the largest difference, over all values v, between the shares of both sides' values up to v.
+
+    ``long`` has name, value and the boolean side.  Values are counted once per side, sorted over range partitions
+    and summed up inside each; totals per partition, a small table, supply what lies before it.  NULL values are
+    skipped; the gap is NULL where a side has no value.
+    """
+    from ..session import checkpoint
+    counts = (long.filter(F.col("value").isNotNull()).groupBy("name", "value")
+                  .agg(F.count_if("side").alias("a"), F.count_if(~F.col("side")).alias("b")))
+    ranged = checkpoint(counts.repartitionByRange("name", "value").withColumn("pid", F.spark_partition_id()))
+    whole = Window.partitionBy("name")
+    earlier = whole.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("name", "pid").agg(F.sum("a").alias("in_a"), F.sum("b").alias("in_b"))
+    parts = parts.select("name", "pid", *[e for s in ("a", "b") for e in (
+        F.coalesce(F.sum(f"in_{s}").over(earlier), F.lit(0)).alias(f"before_{s}"), F.sum(f"in_{s}").over(whole).alias(f"all_{s}"))])
+    upto = Window.partitionBy("name", "pid").orderBy("value")
+    share = [F.try_divide(F.col(f"before_{s}") + F.sum(s).over(upto), F.col(f"all_{s}")) for s in ("a", "b")]
+    return (ranged.join(parts, ["name", "pid"]).select("name", F.abs(share[0] - share[1]).alias("gap"))
+                  .groupBy("name").agg(F.max("gap").alias("gap")))

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..session import checkpoint
 from .stats import exact_quantiles_long, numeric_columns
 
 MAX_BINS = 20
@@ -195,36 +195,37 @@ def information_values(bins: DataFrame) -> DataFrame:
     return bins.groupBy("VAR_NAME").agg(F.max("IV").alias("IV"))
 
 
-def woe_expression(var: str, rows: list, numeric: bool) -> Column:
-    """WoE of a column from its fitted bins: numbers take the first bin (ascending) whose max is
-    at least the value, 0 above all bins; text takes its own category, 0 if unseen; NULL takes
-    the NULL bin's WoE, 0 without one."""
-    x = F.col(var)
-    null_woe = next((r["WOE"] for r in rows if r["MIN_VALUE"] is None and r["CATEGORY"] is None), 0.0)
+def numeric_woe(x: Column, rows: list) -> Column:
+    """WoE of a number from its fitted bins: the first bin (ascending) whose max is at least the value, 0 above all."""
     out = F.lit(0.0)
-    if numeric:
-        for r in sorted((r for r in rows if r["MAX_VALUE"] is not None), key=lambda r: r["MAX_VALUE"], reverse=True):
-            out = F.when(x.cast("double") <= F.lit(r["MAX_VALUE"]), F.lit(r["WOE"])).otherwise(out)
-    else:
-        for r in rows:
-            if r["CATEGORY"] is not None:
-                out = F.when(x.cast("string") == F.lit(r["CATEGORY"]), F.lit(r["WOE"])).otherwise(out)
-    return F.when(x.isNull(), F.lit(null_woe)).otherwise(out)
+    for r in sorted((r for r in rows if r["MAX_VALUE"] is not None), key=lambda r: r["MAX_VALUE"], reverse=True):
+        out = F.when(x.cast("double") <= F.lit(r["MAX_VALUE"]), F.lit(r["WOE"])).otherwise(out)
+    return out
 
 
 def woe_encode(df: DataFrame, bins: DataFrame, variables, keep=("user_id",), suffix: str = "_woe",
                numeric: set | None = None) -> DataFrame:
-    """Replace each variable by its WoE; bins come from a fitted bin table (a few rows per
-    variable, read to build one expression per variable)."""
+    """Replace each variable by the WoE of its bin in a fitted bin table.
+
+    Numbers: see ``numeric_woe``; their bins are a few rows per variable and become one expression.  Text takes its own
+    category's WoE, 0 if unseen; categories can be many and are joined.  NULL takes the NULL bin's WoE, 0 without one.
+    """
+    mine = checkpoint(bins.filter(F.col("VAR_NAME").isin(list(variables))).select("VAR_NAME", "CATEGORY", "MIN_VALUE", "MAX_VALUE", "WOE"))
     by_var = {}
-    for r in bins.filter(F.col("VAR_NAME").isin(list(variables))).collect():
-        by_var.setdefault(r["VAR_NAME"], []).append(r.asDict())
+    for r in mine.filter(F.col("CATEGORY").isNull()).collect():
+        by_var.setdefault(r["VAR_NAME"], []).append(r)
     if numeric is None:
         numeric = {v for v, rows in by_var.items() if any(r["MAX_VALUE"] is not None for r in rows)}
     exprs = [F.col(k) for k in keep]
-    exprs += [woe_expression(v, by_var.get(v, []), v in numeric).alias(f"{v}{suffix}") for v in variables]
+    for i, v in enumerate(variables):
+        rows, woe = by_var.get(v, []), f"_woe_{i}"
+        if v in numeric:
+            value = numeric_woe(F.col(v), rows)
+        else:
+            categories = mine.filter((F.col("VAR_NAME") == v) & F.col("CATEGORY").isNotNull()).select(
+                F.col("CATEGORY").alias(f"_category_{i}"), F.col("WOE").alias(woe))
+            df = df.join(categories, F.col(v).cast("string") == F.col(f"_category_{i}"), "left")
+            value = F.coalesce(woe, F.lit(0.0))
+        null_woe = next((r["WOE"] for r in rows if r["MIN_VALUE"] is None), 0.0)
+        exprs.append(F.when(F.col(v).isNull(), F.lit(null_woe)).otherwise(value).alias(f"{v}{suffix}"))
     return df.select(*exprs)
-
-
-def empty_bins(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in BIN_COLUMNS]))

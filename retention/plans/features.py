@@ -210,7 +210,7 @@ FROM match_results GROUP BY 1
 def approx_daily_players(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
     """Distinct players per day by HyperLogLog++ (one small sketch per day); exact result counts."""
     r = daily.unique_results(Tables(spark, root).match_results)
-    return (r.groupBy(F.to_date("started_ts").alias("log_dt"))
+    return (r.groupBy("log_dt")
              .agg(F.approx_count_distinct("user_id", rsd).alias("players"),
                   F.count(F.lit(1)).alias("results")))
 

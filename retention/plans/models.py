@@ -118,12 +118,12 @@ def cross_validate_f1(spark: SparkSession, root: str, k: int = 3, seed=SEED) ->
 
 # The search grid in the common boosting parameter names.  An L2 weight has no counterpart in
 # Spark's boosted trees, so it is not searched.
-SEARCH_GRID = {"max_depth": [3, 5], "n_estimators": [20, 100], "learning_rate": [0.1, 0.01]}
+SEARCH_GRID = {"max_depth": [2, 3, 5], "n_estimators": [20, 50, 100], "learning_rate": [0.3, 0.1, 0.01]}
 
 
 def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k: int = 2, seed=SEED) -> DataFrame:
     """Up to ``n_iter`` grid points drawn with a seeded generator, each scored by k-fold F1;
-    the best is flagged and its parameters adopted."""
+    the best is flagged and saved for ``churn_model_fit(tuned=True)``."""
     grid = grid or SEARCH_GRID
     names = sorted(grid)
     points = [dict(zip(names, vals)) for vals in product(*[grid[n] for n in names])]
@@ -139,7 +139,17 @@ def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k
         scored.append((i, json.dumps(p, sort_keys=True), sum(mine) / len(mine)))
     best = max(scored, key=lambda r: (r[2], -r[0]))[0]
     rows = [(i, params, f1, i == best) for i, params, f1 in scored]
-    return spark.createDataFrame(rows, "candidate int, params string, f1 double, best boolean")
+    result = spark.createDataFrame(rows, "candidate int, params string, f1 double, best boolean")
+    result.filter("best").write.mode("overwrite").parquet(f"{job_dir(spark, root, 'random_search')}/best")
+    return result
+
+
+def searched_parameters(spark: SparkSession, root: str) -> dict:
+    """The best parameters of the last search over this root; fails when there was none."""
+    path = f"{job_dir(spark, root, 'random_search')}/best"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no parameter search under {path}")
+    return json.loads(spark.read.parquet(path).first()["params"])
 
 
 def tree_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -202,13 +212,15 @@ def load_churn_model(spark: SparkSession, out: str) -> tuple[PipelineModel, Data
     return PipelineModel.load(f"{out}/bundle"), spark.read.parquet(f"{out}/features")
 
 
-def churn_model_fit(spark: SparkSession, root: str, refit: bool = False) -> DataFrame:
+def churn_model_fit(spark: SparkSession, root: str, refit: bool = False, tuned: bool = False) -> DataFrame:
     """Fit and save the churn model with its feature list, scaling and cleaning state; an
-    existing saved model is reused unless ``refit``."""
+    existing saved model is reused unless ``refit``.  ``tuned`` refits with the parameters that
+    ``random_search`` found best."""
     out = model_dir(spark, root)
-    if not refit and _exists(spark, f"{out}/bundle") and _exists(spark, f"{out}/features"):
+    if not (refit or tuned) and _exists(spark, f"{out}/bundle") and _exists(spark, f"{out}/features"):
         return load_churn_model(spark, out)[1]
-    fit_churn_model(spark, checkpoint(wide_dataset(spark, root)), out)
+    params = searched_parameters(spark, root) if tuned else None
+    fit_churn_model(spark, checkpoint(wide_dataset(spark, root)), out, params=params)
     return spark.read.parquet(f"{out}/features")
 
 

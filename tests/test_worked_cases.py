@@ -194,6 +194,26 @@ def test_custom_rule_overrides_builtin(spark):
     assert out[3]["pay_amt_1"] == pytest.approx(6.0)
 
 
+def test_sql_rule_survives_saving(spark, scratch):
+    df = spark.createDataFrame([(1, 0, 10), (2, 1, None)], "user_id long, is_churned int, age int")
+    R.Preparer(custom={"age": "coalesce({column}, -9)"}).fit(df).write().overwrite().save(f"{scratch}/rules")
+    loaded = R.PreparerModel.load(f"{scratch}/rules").transform(df)
+    assert {r["user_id"]: r["age"] for r in loaded.collect()} == {1: 10, 2: -9}
+    with pytest.raises(ValueError):
+        R.Preparer(custom={"age": F.col}).fit(df).write()
+
+
+def test_text_takes_the_weight_of_its_category(spark):
+    bins = spark.createDataFrame(
+        [("g", "M", None, None, 0.5), ("g", "F", None, None, -0.5), ("g", None, None, None, 2.0),
+         ("n", None, 0.0, 1.0, 0.1), ("n", None, 2.0, 3.0, 0.2)],
+        "VAR_NAME string, CATEGORY string, MIN_VALUE double, MAX_VALUE double, WOE double")
+    df = spark.createDataFrame([(1, "M", 1.0), (2, "F", 1.5), (3, "X", 9.0), (4, None, None)],
+                               "user_id long, g string, n double")
+    got = {r[0]: tuple(r)[1:] for r in W.woe_encode(df, bins, ["g", "n"]).collect()}
+    assert got == {1: (0.5, 0.1), 2: (-0.5, 0.2), 3: (0.0, 0.0), 4: (2.0, 0.0)}
+
+
 def test_custom_scorer_in_permutation_importance(spark):
     from retention.operators import models as M
     from retention.operators.selection import permutation_importance
