@@ -24,7 +24,7 @@ def test_bad_lines_are_quarantined_with_file_and_line(spark, scratch):
         f.write("\n".join(LINES[:3]) + "\n")
     bad = os.path.join(scratch, "quarantine")
     files = [os.path.join(scratch, n) for n in ("a.csv", "b.csv.gz")]
-    rows = C.read_csv(spark, files, SCHEMA, quarantine=bad)
+    rows = C.read_csv(spark, files, SCHEMA, quarantine=bad, exponents=False)
     assert sorted((str(r[0]), r[1], r[2]) for r in rows.collect()) == sorted([
         ("2019-09-01", 1, 2.5), ("2019-09-01", 1, 2.5), ("2019-09-02", 2, None), ("None", None, None)])
     lines = {(r["file"].rsplit("/", 1)[-1], r["line"], r["text"]) for r in spark.read.parquet(bad).collect()}
