@@ -191,18 +191,26 @@ def fit_churn_model(spark: SparkSession, wide: DataFrame, out: str, threshold: f
     features = [f for _, f, _ in ranking]
     if not features:
         raise ValueError(f"no feature correlates with churn above {threshold}")
-    bounds = R.minmax_bounds(lab, feature_columns(lab))
+    bundle = fit_bundle(prep, R.minmax_bounds(lab, feature_columns(lab)), features, lab, seed, params)
+    save_bundle(spark, bundle, features, out)
+    return bundle, features
+
+
+def fit_bundle(prep: R.PreparerModel, bounds: dict, features: list[str], prepared: DataFrame, seed=SEED,
+               params: dict | None = None) -> PipelineModel:
+    """One model from raw wide rows to scores: cleaning, scaling, the feature list, and boosted trees fitted on the
+    players of ``prepared`` (cleaned, not yet scaled), oversampled."""
     scaler = R.MinMaxScalerModel(bounds=json.dumps(bounds))
-    scaled = scaler.transform(lab)
-    vec = scaled.select("user_id", "is_churned", F.array(*[F.col(c) for c in features]).alias("features"))
-    balanced = smote(vec, seed=seed, row_id="row_id")
-    gbt = M.fit("boosted", balanced, params)
+    vec = scaler.transform(prepared).select("user_id", "is_churned", F.array(*features).alias("features"))
+    gbt = M.fit("boosted", checkpoint(smote(vec, seed=seed, row_id="row_id")), params)
     assembler = VectorAssembler(inputCols=features, outputCol=M.FEATURES, handleInvalid="keep")
-    bundle = PipelineModel(stages=[prep, scaler, assembler, gbt])
+    return PipelineModel(stages=[prep, scaler, assembler, gbt])
+
+
+def save_bundle(spark: SparkSession, bundle: PipelineModel, features: list[str], out: str) -> None:
     bundle.write().overwrite().save(f"{out}/bundle")
     spark.createDataFrame([(i + 1, f) for i, f in enumerate(features)], "position int, feature string") \
         .write.mode("overwrite").parquet(f"{out}/features")
-    return bundle, features
 
 
 def load_churn_model(spark: SparkSession, out: str) -> tuple[PipelineModel, DataFrame]:

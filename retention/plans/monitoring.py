@@ -1,4 +1,5 @@
-"""Checks around scoring: whether the players to score look like those the model learned from, and whether they left."""
+"""Checks around scoring: whether the players to score look like those the model learned from, whether they left, and
+whether features stay important over time."""
 
 from __future__ import annotations
 
@@ -6,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import models as M
+from ..operators.features import first_anchor
+from ..operators.selection import accuracy, permutation_importance
+from ..operators.smote import smote
 from ..operators.stats import distribution_gaps
-from ..session import checkpoint
+from ..session import checkpoint, job_dir
 from ..sources.tables import read_table
+from .cleaning import labelled
 from .features import wide_dataset
-from .models import churn_scoring
+from .matrix import build_matrix
+from .models import churn_scoring, fit_bundle, save_bundle
+from .presets import CHURN_WINDOW, SEED
 
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +86,46 @@ def outcomes(sample: DataFrame, logins: DataFrame, scores: DataFrame, logs_end:
     f1 = F.coalesce(F.try_divide(2.0 * F.col("hits"), F.col("flagged") + F.col("churned")), F.lit(0.0))
     return counts.select("*", rate("hits", "flagged").alias("precision"), rate("hits", "churned").alias("recall"),
                          f1.alias("f1"), (f1 > least_f1).alias("accepted"))
+
+
+def importance_by_anchor_week(spark: SparkSession, root: str, repeats: int = 5, seed=SEED) -> DataFrame:
+    """How much each feature matters for the players of every anchor week, by a model that never saw that week.
+
+    The model fitted on all labelled players is saved beside the result, for use once the features prove stable.
+    """
+    matrix = build_matrix(spark, root)
+    week = F.floor(F.datediff("login_last_dt", F.lit(CHURN_WINDOW[0]).cast("date")) / 7).cast("int")
+    weeks = first_anchor(read_table(spark, root, "churn_sample")).select(
+        "user_id", F.date_add(F.lit(CHURN_WINDOW[0]).cast("date"), week * 7).alias("week_start"))
+    players = matrix.vectors(matrix.labelled()).join(weeks.filter("week_start is not null"), "user_id")
+    result = weekly_importance(players, matrix.features, repeats, seed)
+    final = fit_bundle(matrix.preparer, matrix.bounds, matrix.features,
+                       labelled(matrix.preparer.transform(matrix.wide)), seed)
+    save_bundle(spark, final, matrix.features, job_dir(spark, root, "importance_by_anchor_week"))
+    return result
+
+
+def weekly_importance(players: DataFrame, names: list[str], repeats: int = 5, seed=SEED,
+                      params: dict | None = None) -> DataFrame:
+    """One row per week and feature of ``players(user_id, is_churned, features, week_start)``.
+
+    Each week is held out once: boosted trees learn from the oversampled players of all other weeks, and each feature
+    is shuffled among the week's own players.  Needs players of two weeks or more.
+    """
+    players = checkpoint(players)
+    sizes = sorted(map(tuple, players.groupBy("week_start").count().collect()))
+    if len(sizes) == 1:
+        raise ValueError("all players have one anchor week, so no other week is left to learn from")
+
+    def held_out(size: tuple) -> list[tuple]:
+        start, count = size
+        week = F.col("week_start") == F.lit(start)
+        model = M.fit("boosted", checkpoint(smote(players.filter(~week).drop("week_start"), seed=seed, row_id="row_id")), params)
+        held = players.filter(week).withColumn("row_id", F.col("user_id"))
+        base = M.churn_probability(model.transform(M.to_ml(held))).agg(accuracy()).first()[0]
+        return [(start, name, count, base, mean, std)
+                for name, mean, std, _ in permutation_importance(model, held, names, repeats, seed)]
+
+    rows = [row for week in M.parallel_map(held_out, sizes) for row in week]
+    return players.sparkSession.createDataFrame(
+        rows, "week_start date, feature string, players long, base_score double, importance double, importance_std double")

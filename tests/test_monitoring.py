@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from retention.plans.monitoring import drift, outcomes
+from retention.plans.monitoring import drift, outcomes, weekly_importance
 
 
 def test_drift_of_numbers_and_text(spark):
@@ -31,3 +31,19 @@ def test_outcomes_count_any_login_in_the_next_thirty_days(spark):
     assert (got["precision"], got["recall"], got["f1"]) == pytest.approx((2 / 3, 0.5, 4 / 7)) and got["accepted"]
     none = outcomes(sample.limit(0), logins, scores).first()
     assert tuple(none) == (0, 0, 0, 0, 0.0, 0.0, 0.0, False)
+
+
+def test_importance_by_week_follows_the_planted_feature(spark):
+    # Made up: the first feature tells who churns, the second is constant.
+    days = [dt.date(2019, 9, 1), dt.date(2019, 9, 8)]
+    rows = [(i, int(i % 4 == 0), [float(i % 4 == 0), 1.0], days[i // 60]) for i in range(120)]
+    players = spark.createDataFrame(rows, "user_id long, is_churned int, features array<double>, week_start date")
+    small = {"n_estimators": 2, "colsample_bytree": 1.0}
+    got = {(r["week_start"], r["feature"]): tuple(r)[2:] for r in
+           weekly_importance(players, ["signal", "constant"], params=small).collect()}
+    assert set(got) == {(day, name) for day in days for name in ("signal", "constant")}
+    for day in days:
+        assert got[day, "constant"] == (60, 1.0, 0.0, 0.0)
+        assert got[day, "signal"][:2] == (60, 1.0) and got[day, "signal"][2] > 0.1
+    with pytest.raises(ValueError, match="one anchor week"):
+        weekly_importance(players.filter("user_id < 60"), ["signal", "constant"])
