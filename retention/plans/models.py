@@ -121,9 +121,10 @@ def cross_validate_f1(spark: SparkSession, root: str, k: int = 3, seed=SEED) ->
 SEARCH_GRID = {"max_depth": [2, 3, 5], "n_estimators": [20, 50, 100], "learning_rate": [0.3, 0.1, 0.01]}
 
 
-def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k: int = 2, seed=SEED) -> DataFrame:
+def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k: int = 2, seed=SEED,
+                  parallelism: int = 8) -> DataFrame:
     """Up to ``n_iter`` grid points drawn with a seeded generator, each scored by k-fold F1;
-    the best is flagged and saved for ``churn_model_fit(tuned=True)``."""
+    the best is flagged and saved for ``churn_model_fit(tuned=True)``.  ``parallelism`` fits run at a time."""
     grid = grid or SEARCH_GRID
     names = sorted(grid)
     points = [dict(zip(names, vals)) for vals in product(*[grid[n] for n in names])]
@@ -132,7 +133,7 @@ def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k
     _, folds = _labelled_folds(spark, root, k, seed)
     parts = fold_parts(folds, k, seed)
     tasks = [(i, f) for i in range(len(points)) for f in range(k)]
-    f1s = M.parallel_map(lambda t: _f1(parts[t[1]], "boosted", points[t[0]]), tasks)
+    f1s = M.parallel_map(lambda t: _f1(parts[t[1]], "boosted", points[t[0]]), tasks, parallelism)
     scored = []
     for i, p in enumerate(points):
         mine = [v for (j, _), v in zip(tasks, f1s) if j == i]
