@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
-A filter direction joins one codeword from each half of a random product code, so a few thousand codewords stand for
-millions of directions. Each vector is decoded to every direction whose cap it lies in; vectors that share a direction
-are compared by exact cosine. A pair at the similarity limit shares dozens of the directions that either lies in on
-average, so that missing it is unlikely; nothing below the limit is ever linked.
+A filter direction joins one codeword from each half of a random product code, so a few hundred codewords stand for
+tens of thousands of directions. There are several codes, each under its own random rotation. In every code each vector
+lies in the caps of its nearest directions, the same number for all vectors; those that share a direction are compared
+by exact cosine. Because of the rotations, how likely a pair is missed depends on its cosine only, not on how the
+vectors lie: about one pair in 100,000 at the similarity limit, fewer above it. Nothing below the limit is ever linked.
 """
 
 from __future__ import annotations
@@ -21,18 +22,9 @@ from retention.llm.components import connected_components
 from retention.session import checkpoint
 
 BLOCK = 1024
-
-
-@lru_cache(maxsize=8)
-def product_code(dimension: int, codewords: int, hits: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """Codewords of both halves and the cap height at which a random vector lies in ``hits`` caps on average."""
-    rng = np.random.default_rng(dimension)
-    half = max(1, dimension // 2)
-    words = [rng.standard_normal((codewords, n)) for n in (half, dimension - half)]
-    words = [w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-9) / np.sqrt(2) for w in words]
-    along = rng.standard_normal(1_000_000)
-    across = rng.chisquare(dimension - 1, len(along)) if dimension > 1 else 0
-    return *words, float(np.quantile(along / np.sqrt(along**2 + across), 1 - min(1, hits / codewords**2)))
+#: Share of the pairs at the similarity limit that may be missed, and the random pairs by which codes are judged.
+MISSED = 1e-5
+TRIALS = 2000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -42,15 +34,55 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def directions(vectors: np.ndarray, codewords: int, hits: float) -> Iterator[np.ndarray]:
-    """For each unit vector the sorted numbers of all directions whose cap it lies in."""
-    first, second, height = product_code(vectors.shape[1], codewords, hits)
-    left, right = vectors[:, :first.shape[1]] @ first.T, vectors[:, first.shape[1]:] @ second.T
-    for a, b in zip(left, right, strict=True):
-        i = np.flatnonzero(a >= height - b.max())
-        j = np.flatnonzero(b >= height - a.max())
-        row, column = np.nonzero(a[i, None] + b[j] >= height)
-        yield i[row] * codewords + j[column]
+def _rotated_code(rng: np.random.Generator, dimension: int, codewords: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codewords of both halves of a randomly rotated space, as columns."""
+    turn, signs = np.linalg.qr(rng.standard_normal((dimension, dimension)))
+    turn *= np.sign(np.diag(signs))
+    half = max(1, dimension // 2)
+    words = [rng.standard_normal((codewords, n)) for n in (half, dimension - half)]
+    first, second = (w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-9) for w in words)
+    return turn[:, :half] @ first.T, turn[:, half:] @ second.T
+
+
+def nearest_directions(vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray], hits: int) -> np.ndarray:
+    """A row for each vector with the numbers of the ``hits`` directions of a code that are nearest to it."""
+    sides = [vectors @ words for words in code]
+    codewords = sides[0].shape[1]
+    best = [np.argsort(-side, axis=1)[:, :hits] for side in sides]
+    # Behind a pair of ranks lie all pairs of lower ones, so only pairs with a small product can be among the nearest.
+    ranks = np.arange(1, min(hits, codewords) + 1)
+    i, j = np.nonzero(np.outer(ranks, ranks) <= hits)
+    along = sum(np.take_along_axis(side, order, 1)[:, r] for side, order, r in zip(sides, best, (i, j), strict=True))
+    near = np.argpartition(-along, min(hits, len(i)) - 1, axis=1)[:, :hits]
+    return np.take_along_axis(best[0], i[near], 1) * codewords + np.take_along_axis(best[1], j[near], 1)
+
+
+@lru_cache(maxsize=8)
+def product_codes(dimension: int, least: float, codewords: int, hits: int, codes: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Codes that together miss at most ``MISSED`` of the pairs of cosine ``least``, judged by random pairs.
+
+    Few dimensions or a low limit need wider caps, thus fewer codewords; where none do, one direction holds all vectors.
+    """
+    rng = np.random.default_rng(dimension)
+    one, other = unit(rng.standard_normal((2, TRIALS, dimension)).reshape(-1, dimension)).reshape(2, TRIALS, dimension)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-9)
+    other = least * one + np.sqrt(max(0, 1 - least**2)) * other
+    while codewords**2 > hits:
+        made = [_rotated_code(rng, dimension, codewords) for _ in range(codes)]
+        apart = [~(nearest_directions(one, code, hits)[:, :, None] == nearest_directions(other, code, hits)[:, None])
+                 .any(axis=(1, 2)) for code in made]
+        if np.mean(apart) ** codes <= MISSED:
+            return made
+        codewords //= 2
+    return [(np.zeros((dimension, 1)), np.zeros((dimension, 1)))]
+
+
+def directions(vectors: np.ndarray, least: float, codewords: int, hits: int, codes: int) -> np.ndarray:
+    """A row for each unit vector with the sorted numbers of all directions, of any code, whose cap it lies in."""
+    made = product_codes(vectors.shape[1], least, codewords, hits, codes)
+    return np.sort(np.concatenate([nearest_directions(vectors, code, hits) + k * code[0].shape[1]**2
+                                   for k, code in enumerate(made)], axis=1), axis=1)
 
 
 def _vectors(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +91,8 @@ def _vectors(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         [[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))]).astype(int)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], codewords: int, hits: float) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], least: float, codewords: int, hits: int,
+            codes: int) -> Iterator[pa.RecordBatch]:
     """The same rows with ``caps``, the sorted numbers of the directions whose cap each vector lies in."""
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
@@ -68,9 +101,10 @@ def _decode(batches: Iterator[pa.RecordBatch], codewords: int, hits: float) -> I
             size = np.diff(at)
             for dimension in np.unique(size):
                 rows = np.flatnonzero(size == dimension)
-                found = [*directions(unit(values[at[rows][:, None] + np.arange(dimension)]), codewords, hits)]
-                ends = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
-                caps = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found) + (int(dimension) << 40)))
+                found = directions(unit(values[at[rows][:, None] + np.arange(dimension)]),
+                                   least, codewords, hits, codes)
+                ends = np.arange(len(rows) + 1, dtype=np.int32) * found.shape[1]
+                caps = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ravel(), pa.int32()))
                 yield from part.take(pa.array(rows)).append_column("caps", caps).to_batches()
 
 
@@ -78,9 +112,11 @@ def _meetings(coded: DataFrame, part_rows: int) -> DataFrame:
     """Every vector once for each group in which it is compared, with the group's ``cap``, ``low`` and ``high`` part.
 
     A cap of more than ``part_rows`` vectors is cut into parts, and any two parts meet in a group of their own, so that
-    no task holds a whole group of near copies. Caps are as many as the code has directions, which bounds the broadcast.
+    no task holds a whole group of near copies. Caps are as many as the codes have directions, which bounds the
+    broadcast; those of vectors of another length have other numbers.
     """
-    placed = coded.withColumn("cap", F.explode("caps"))
+    placed = (coded.withColumn("cap", F.explode("caps"))
+              .withColumn("cap", F.shiftleft(F.size("vector").cast("long"), 32) + F.col("cap")))
     large = (placed.groupBy("cap").agg(F.ceil(F.count("*") / part_rows).alias("parts")).where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
     return (placed.join(F.broadcast(large), "cap", "left")
@@ -147,7 +183,7 @@ def _verify(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
             if stop - start > 1 and (cut or low[start] == high[start]) and cut < stop - start:
                 vectors = unit(values[at[start]:at[stop]].reshape(stop - start, -1))
                 lists = [caps[caps_at[r]:caps_at[r + 1]] for r in range(start, stop)]
-                found += _group_links(cap[start], cut, nodes[start:stop], weights[start:stop], vectors, lists, least)
+                found += _group_links(cap[start] & 0xFFFFFFFF, cut, nodes[start:stop], weights[start:stop], vectors, lists, least)
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
                                              ["node", "links", "low"])
@@ -160,12 +196,13 @@ def usable(vector: Column) -> Column:
 
 
 def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9,
-                     codewords: int = 512, hits: float = 40, part_rows: int = 8192) -> DataFrame:
+                     codewords: int = 256, hits: int = 10, codes: int = 5, part_rows: int = 8192) -> DataFrame:
     """``(id, n_links, component_id, kept)`` per row: links of cosine ``least`` or more, and their components.
 
     Equal vectors are compared once and count with their number. Vectors that are null, empty or zero, or that hold a
     null or non-finite component, link with nothing; vectors of different lengths do not link. ``kept`` marks the
-    smallest id of each component. A row without an id has null results. A task compares at most twice ``part_rows``
+    smallest id of each component. A row without an id has null results. Each vector lies in ``hits`` caps of each of
+    the ``codes``, which have at most ``codewords`` squared directions. A task compares at most twice ``part_rows``
     vectors of one direction.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
@@ -173,8 +210,8 @@ def embedding_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                .agg(F.min("id").cast("long").alias("node"), F.count("*").alias("weight")))
     parts = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     classes = checkpoint(classes.repartition(parts, "node").mapInArrow(
-        lambda b: _decode(b, codewords, hits),
-        f"vector {classes.schema['vector'].dataType.simpleString()}, node long, weight long, caps array<long>"))
+        lambda b: _decode(b, least, codewords, hits, codes),
+        f"vector {classes.schema['vector'].dataType.simpleString()}, node long, weight long, caps array<int>"))
     found = checkpoint(_meetings(classes, part_rows).repartition("meeting")
                        .sortWithinPartitions("meeting", "cap", "low", "high", "part")
                        .mapInArrow(lambda b: _verify(b, least), "node long, links long, low long"))

@@ -42,6 +42,25 @@ def test_groups_equal_brute_force(spark, part_rows):
         assert r["kept"] == (r["component_id"] == i)
 
 
+@pytest.mark.parametrize("dimension", [8, 64])
+def test_isolated_pairs_are_linked(spark, dimension):
+    """Pairs without other neighbours, also where a half of the components holds nine tenths of the squared length."""
+    rng = np.random.default_rng(5)
+    pairs = []
+    for cosine in (0.901, 0.95, 0.98, 0.99):
+        for rest in (1, 1 / 3):
+            one, other = rng.standard_normal((2, 400 if dimension == 64 else 2, dimension))
+            one[:, dimension // 2:] *= rest
+            one /= np.linalg.norm(one, axis=1, keepdims=True)
+            other -= (one * other).sum(axis=1, keepdims=True) * one
+            other /= np.linalg.norm(other, axis=1, keepdims=True)
+            pairs += [*zip(one, cosine * one + np.sqrt(1 - cosine**2) * other, strict=True)]
+    rows = [(2 * i + k, v.tolist()) for i, pair in enumerate(pairs) for k, v in enumerate(pair)]
+    got = embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert [r["vec_id"] for r in got if not r["n_links"]] == []
+    assert sum(r["kept"] for r in got) <= len(pairs)
+
+
 def test_top_k_equals_brute_force(spark):
     table, rows = vectors(spark)
     weights = integer_weights(table, "vec_id", "embedding", 256)
