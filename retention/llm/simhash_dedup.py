@@ -154,7 +154,7 @@ def simhash(texts: pa.Array, size: int = 3, seed: int = 42) -> np.ndarray:
 
 
 class BKTree:
-    """A tree over distinct fingerprints whose found members leave it; leaves hold up to ``SMALL`` of them."""
+    """A tree over distinct fingerprints whose found members leave it; leaves below the root hold up to ``SMALL``."""
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
@@ -167,7 +167,7 @@ class BKTree:
         todo = [(top, 0, members)]
         while todo:
             into, key, rows = todo.pop()
-            if len(rows) <= SMALL:
+            if into is not top and len(rows) <= SMALL:
                 into[key] = rows
                 continue
             apart = np.bitwise_count(self.codes[rows[1:]] ^ self.codes[rows[0]])
@@ -202,7 +202,7 @@ class BKTree:
 
 
 def _shard_links(codes: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the links within one large shard: each member is searched once, among those not reached."""
+    """A spanning forest of the links within one shard: each member is searched once, among those not reached."""
     tree = BKTree(codes)
     for start in range(len(codes)):
         if tree.free[start]:
@@ -220,21 +220,10 @@ def _links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Record
         shard, codes, nodes = (table[c].to_numpy() for c in ("shard", "code", "node"))
         codes = codes.view(np.uint64)
         at = bounds(shard)
-        sizes = np.diff(at)
-        size_of = np.repeat(sizes, sizes)
-        left, right = [], []
-        for step in range(1, SMALL):  # small shards: every member against the next ones, all shards at once
-            rows = np.flatnonzero((size_of[step:] <= SMALL) & (shard[step:] == shard[:-step]))
-            if not len(rows):
-                break
-            near = rows[np.bitwise_count(codes[rows] ^ codes[rows + step]) <= radius]
-            left.append(near)
-            right.append(near + step)
-        for start, stop in zip(at[:-1][sizes > SMALL], at[1:][sizes > SMALL], strict=True):
-            pairs = np.array([*_shard_links(codes[start:stop], radius)], int).reshape(-1, 2) + start
-            left.append(pairs[:, 0])
-            right.append(pairs[:, 1])
-        a, b = (np.concatenate([*x, np.zeros(0, int)]).astype(int) for x in (left, right))
+        several = np.diff(at) > 1
+        found = [np.array([*_shard_links(codes[start:stop], radius)], int).reshape(-1, 2) + start
+                 for start, stop in zip(at[:-1][several], at[1:][several], strict=True)]
+        a, b = np.concatenate([*found, np.zeros((0, 2), int)]).T
         yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
 

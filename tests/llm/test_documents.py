@@ -5,6 +5,7 @@ import re
 import zlib
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from retention.llm.chat_format import ChatTemplate, chat_digests, format_chats
 from retention.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from retention.llm.line_dedup import remove_repeated_lines
-from retention.llm.simhash_dedup import simhash_groups
+from retention.llm.simhash_dedup import BKTree, _shard_links, simhash_groups
 
 PASSAGE = " ".join(f"word{i}" for i in range(60))
 SPLIT_PASSAGE = [" ".join(f"part{i}x{j}" for j in range(20)) for i in range(3)]
@@ -65,6 +66,29 @@ def test_simhash_equals_plain_version(docs):
     assert {r["doc_id"]: r["component_id"] for r in rows if r["doc_id"] is not None} == group
 
 
+@pytest.mark.parametrize("size", [2, 5, 600])
+def test_tree_equals_brute_force(size):
+    """Fingerprints of one shard, many of them a few bits from each other."""
+    rng = np.random.default_rng(size)
+    codes = np.repeat(rng.integers(0, 2**48, size // 20 + 1, np.uint64), 40)
+    for _ in range(4):
+        codes ^= np.uint64(1) << rng.integers(0, 48, len(codes), np.uint64)
+    codes = rng.permutation(np.unique(codes))[:size]
+    near = np.bitwise_count(codes[:, None] ^ codes) <= 3
+    for row in range(0, size, 7):
+        tree = BKTree(codes)
+        pivot, children = tree.root
+        assert len(codes) == size and pivot == 0 and children
+        assert sorted(tree.take(row, 3)) == np.flatnonzero(near[row]).tolist()
+    want, got = np.arange(size), np.arange(size)
+    for _ in range(size):
+        want = np.where(near, want, size).min(axis=1)
+    for a, b in _shard_links(codes, 3):
+        assert near[a, b] and got[a] != got[b]
+        got[got == max(got[a], got[b])] = min(got[a], got[b])
+    assert (got == want).all()
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert remove_repeated_lines(none).count() == 0
