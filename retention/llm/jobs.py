@@ -17,7 +17,7 @@ from retention.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from retention.llm.line_dedup import remove_repeated_lines
 from retention.llm.packing import pack, token_pieces
 from retention.llm.piece_tokens import decode_pieces, encode_pieces
-from retention.llm.simhash_dedup import simhash_groups
+from retention.llm.simhash_dedup import simhash_groups, surplus_texts
 from retention.llm.token_files import ids_crc32, read_token_files, write_token_files
 from retention.llm.topk_search import integer_weights, top_k
 from retention.session import shared_dir
@@ -93,6 +93,12 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every group of near-equal fingerprints: the one with the smallest id."""
-    others = simhash_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near-equal fingerprints: the one with the smallest id.
+
+    This holds for rows that repeat an id and its text and for rows without an id, too; only repeated rows are shuffled
+    with their texts.
+    """
+    surplus = surplus_texts(docs)
+    same = docs["doc_id"].eqNullSafe(surplus["id"]) & (F.xxhash64(docs["text"]) == surplus["version"])
+    repeated = docs.join(surplus.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(surplus, same, "left_anti").unionByName(repeated)

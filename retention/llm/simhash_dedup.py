@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention.llm.arrow_groups import bounds, whole_groups
@@ -238,6 +238,15 @@ def fingerprint_links(classes: DataFrame, radius: int) -> DataFrame:
             .mapInArrow(lambda batches: _links(batches, radius), "a long, b long"))
 
 
+def fingerprint(text_col: str = "text", size: int = 3, seed: int = 42) -> Column:
+    """The SimHash of a text column as a signed long."""
+    @F.arrow_udf("long")
+    def code(text: pa.Array) -> pa.Array:
+        return pa.array(simhash(text, size, seed).view(np.int64))
+
+    return code(F.col(text_col))
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, radius: int = 3,
                    seed: int = 42) -> DataFrame:
     """``(id, code, component_id)`` per row of ``docs``: its fingerprint and the smallest id linked to it.
@@ -246,12 +255,30 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     that are null or hold no word have fingerprint zero and link like any other. A row without an id takes the
     component of an equal fingerprint, or null; it links nothing itself. Rows that repeat an id count as one document.
     """
-    @F.arrow_udf("long")
-    def code(text: pa.Array) -> pa.Array:
-        return pa.array(simhash(text, size, seed).view(np.int64))
-
-    coded = checkpoint(docs.select(F.col(id_col).alias("id"), code(F.col(text_col)).alias("code")))
+    coded = checkpoint(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, size, seed).alias("code")))
     classes = coded.where("id is not null").groupBy("code").agg(F.min("id").alias("node"))
     components = connected_components(fingerprint_links(classes, radius))
     resolved = classes.join(components, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
     return coded.join(resolved, "code", "left").select(F.col("id").alias(id_col), "code", "component_id")
+
+
+def surplus_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 3) -> DataFrame:
+    """``(id, version, kept)`` of the texts of which rows must go so that one row of every near-duplicate group stays.
+
+    A text is told by its id and ``version``, a hash of it, so that rows with equal or null ids are judged by what they
+    hold. Each group keeps its smallest id, or a text without an id if none has one. Where ``kept`` is true, the text
+    stays but stands in several rows.
+    """
+    texts = checkpoint(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
+                                   fingerprint(text_col).alias("code"))
+                       .groupBy("id", "version", "code").agg(F.count("*").alias("copies")))
+    place = F.struct(F.col("id").isNull().alias("without"), "id", "version")
+    classes = texts.groupBy("code").agg(F.min(place).alias("first"))
+    components = connected_components(fingerprint_links(classes.select("code", F.col("code").alias("node")), radius))
+    first = (classes.join(components, F.col("code") == F.col("node"), "left")
+             .groupBy(F.coalesce("component", "code").alias("component")).agg(F.min("first").alias("first"))
+             .select(F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version")))
+    same = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("version") == F.col("first_version"))
+    return checkpoint(texts.join(first, same, "left")
+                      .select("id", "version", "copies", F.col("first_version").isNotNull().alias("kept"))
+                      .where("not kept or copies > 1").drop("copies"))

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from retention.llm import jobs
 from retention.llm.chat_format import ChatTemplate, chat_digests, format_chats
 from retention.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from retention.llm.line_dedup import remove_repeated_lines
@@ -66,6 +67,16 @@ def test_simhash_equals_plain_version(docs):
     assert {r["doc_id"]: r["component_id"] for r in rows if r["doc_id"] is not None} == group
 
 
+def test_one_row_of_each_group_stays(spark):
+    near = " ".join(f"word{i}" for i in range(400))
+    rows = [(5, near), (5, near), (3, near + " more"), (None, near), (None, "only without an id"), (None, "only without an id"),
+            (None, "another text"), (7, "given twice"), (7, "given twice"), (7, "same id but other words"), (8, "alone")]
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, version string").repartition(3)
+    want = [(3, near + " more", "kept"), (7, "given twice", "kept"), (7, "same id but other words", "kept"), (8, "alone", "kept"),
+            (None, "another text", "kept"), (None, "only without an id", "kept")]
+    assert sorted(map(tuple, jobs.keep_one_of_each(docs).collect()), key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("size", [2, 5, 600])
 def test_tree_equals_brute_force(size):
     """Fingerprints of one shard, many of them a few bits from each other."""
