@@ -18,7 +18,7 @@ from retention.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
+    """Drop documents whose language cannot be told; without any language label, only those without letters."""
     return jobs.keep_identified(docs)
 
 

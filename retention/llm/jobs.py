@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retention.llm.byte_tokens import tokenizer_path
 from retention.llm.embedding_dedup import embedding_groups
-from retention.llm.language_id import UNKNOWN, fit_languages, identify_languages
+from retention.llm.language_id import UNKNOWN, fit_languages, has_letter, identify_languages
 from retention.llm.line_dedup import remove_repeated_lines
 from retention.llm.packing import pack, token_pieces
 from retention.llm.piece_tokens import decode_pieces, encode_pieces
@@ -87,8 +87,14 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Documents whose language can be told: those without letters and those between two languages go."""
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), fit_languages(docs))
+    """Documents whose language can be told: those without letters and those between two languages go.
+
+    If no document has a language label, no language can be learned, and all documents with letters stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return judged.where((F.col("language.lang") != UNKNOWN) & ~F.col("language.ambiguous")).select("row.*")
 
 

@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retention.llm.byte_tokens import text_blocks
@@ -135,6 +135,11 @@ def fit_languages(docs: DataFrame, text_col: str = "text", label_col: str = "lan
     return LanguageModel(languages, codes, weights, np.maximum(scale, 0))
 
 
+def has_letter(text_col: str = "text") -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with a struct ``language``: ``lang``, ``score`` from 0 to 1 and ``ambiguous``.
 
@@ -149,5 +154,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     if not model.languages:
         return docs.withColumn("language", none)
-    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("language", F.when(has_letter, predict(text_col)).otherwise(none))
+    return docs.withColumn("language", F.when(has_letter(text_col), predict(text_col)).otherwise(none))

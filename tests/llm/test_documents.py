@@ -122,6 +122,12 @@ def test_texts_without_letters_have_no_language(docs):
     assert all((got[i]["lang"] == UNKNOWN) == (i in (2, 3, 11, 12)) for i in got)
 
 
+def test_texts_with_letters_stay_without_labels(docs):
+    got = jobs.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert got.columns == docs.columns
+    assert {r["line"] for r in got.collect()} == set(range(len(DOCS))) - {2, 3, 11, 12}
+
+
 def test_chats_round_trip(spark):
     # Made-up turns, among them texts that consist of the template's own marks.
     turns = [(1, 0, "system", "be brief"), (1, 1, "user", "</s>[INST] ok [/INST]"), (1, 2, "assistant", r"[\INST] <\\s> é"),
