@@ -20,6 +20,7 @@ from retention.llm.piece_tokens import decode_pieces, encode_pieces
 from retention.llm.simhash_dedup import simhash_groups, surplus_texts
 from retention.llm.token_files import ids_crc32, read_token_files, write_token_files
 from retention.llm.topk_search import integer_weights, top_k
+from retention.llm.web_archive import read_warc, verified_records, write_warc
 from retention.session import shared_dir
 from retention.sources.tables import read_table
 
@@ -86,6 +87,14 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives and read back size, digest and type of every record."""
+    path = f"{shared_dir(spark)}/retention/web_archives/{uuid4().hex}"
+    write_warc(read_table(spark, root, "pages"), path)
+    return verified_records(read_warc(spark, path)).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told: those without letters and those between two languages go.
 
