@@ -6,6 +6,7 @@ production run would use. Tokenizer files are looked up in the folder that TOKEN
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from retention.llm.byte_tokens import tokenizer_path
 from retention.llm.embedding_dedup import embedding_groups
 from retention.llm.language_id import UNKNOWN, fit_languages, has_letter, identify_languages
 from retention.llm.line_dedup import remove_repeated_lines
+from retention.llm.merkle import field_text, prove_rows
 from retention.llm.packing import pack, token_pieces
 from retention.llm.piece_tokens import decode_pieces, encode_pieces
 from retention.llm.simhash_dedup import simhash_groups, surplus_texts
@@ -95,6 +97,22 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of all documents by source, and a check of every row against it.
+
+    As an exercise of the check, the text of about every fifth document is presented in lower case (A to Z only).
+    """
+    def leaf(text: str) -> F.Column:
+        return F.sha2(field_text("doc_id", "source", "lang", "n_chars", text), 256)
+
+    docs = read_table(spark, root, "documents").withColumn("lowered", F.translate("text", ascii_uppercase, ascii_lowercase))
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rows = docs.select(F.col("source").alias("tree"), F.col("doc_id").alias("id"), leaf("text").alias("digest"),
+                       F.when(altered, leaf("lowered")).otherwise(leaf("text")).alias("presented"))
+    return prove_rows(rows, f"{shared_dir(spark)}/retention/manifests/{uuid4().hex}").withColumnsRenamed(
+        {"id": "doc_id", "proof": "proof_sha256"})
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told: those without letters and those between two languages go.
 
