@@ -23,6 +23,7 @@ from retention.llm.simhash_dedup import simhash_groups, surplus_texts
 from retention.llm.token_files import ids_crc32, read_token_files, write_token_files
 from retention.llm.topk_search import integer_weights, top_k
 from retention.llm.web_archive import read_warc, verified_records, write_warc
+from retention.llm.whitening import fixed_point, whiten
 from retention.session import shared_dir
 from retention.sources.tables import read_table
 
@@ -113,6 +114,11 @@ def document_proofs(spark: SparkSession, root: str) -> DataFrame:
         {"id": "doc_id", "proof": "proof_sha256"})
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whiten(fixed_point(read_table(spark, root, "embeddings"), "vec_id", "embedding")).withColumnRenamed("id", "vec_id")
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told: those without letters and those between two languages go.
 
