@@ -3,7 +3,8 @@
 A byte-level BPE vocabulary splits a text by a pattern before it merges, so the ids of a text are those of chunks cut
 at places where the pattern always splits. Corpora repeat their chunks: each worker encodes a chunk once with
 the library, keeps the ids, and assembles texts by numpy gathers. Texts with a space between two other white-space
-characters, where that law does not hold, go through the library whole.
+characters, or a newline beside a white-space character outside ASCII, where that law does not hold, go through the
+library whole.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ END_ID = 0
 MAX_CHUNKS = 400_000
 BLOCK_BYTES = 4_000_000
 _WHITE, _VISIBLE = r"[\s\x0b\x{85}\p{Z}]", r"[^\s\x0b\x{85}\p{Z}]"
+_WIDE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_UNCUT = f"{_WHITE} {_WHITE}|\n{_WIDE}|{_WIDE}\n"
 _JOINED = 200
 _SPACE, _NEWLINE, _WHITE_KIND, _OTHER, _STOP, _LETTER = range(6)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -142,7 +145,7 @@ class ByteTokens(ChunkTokens):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and the number of ids of each text."""
-        odd = pc.match_substring_regex(texts, f"{_WHITE} {_WHITE}").to_numpy(zero_copy_only=False)
+        odd = pc.match_substring_regex(texts, _UNCUT).to_numpy(zero_copy_only=False)
         if odd.any():
             return self._encode_mixed(texts, odd)
         return self._assemble(*cut_texts(texts))

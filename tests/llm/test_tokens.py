@@ -26,6 +26,17 @@ def test_byte_ids_equal_the_library():
         assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
+def test_random_white_space_gives_the_library_ids():
+    white = [*" \n\t\r\x0b\x0c", *map(chr, (0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))]
+    marks = ["a", "Ab", "é", "9", ".", ",", "'s", "!", "×", "日本", "Ж", "😀", "½", "\u200b", "\ufeff", "\x1c"]
+    rng, tokens = np.random.default_rng(8), byte_tokens(BYTE_BPE)
+    for few in (white, ["\n", " ", "\xa0"]):
+        texts = ["".join(rng.choice(few if w else marks) for w in rng.random(rng.integers(1, 10)) < 0.5) for _ in range(15_000)]
+        ids, sizes = tokens.encode(pa.array(texts, pa.large_string()))
+        want = [e.ids for e in tokens.library.encode_batch(texts, add_special_tokens=False)]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     rows = spark.createDataFrame(list(enumerate(TEXTS)), "id long, text string").select(
         "id", encode_pieces("text", PIECE_BPE).alias("ids"))
