@@ -73,13 +73,14 @@ def payload_index(pages: DataFrame, id_col: str, payload_col: str, chunk_bytes:
 
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: str = "url", payload_col: str = "html",
-               min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES) -> None:
+               min_revisit_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES, compression: str = "gzip") -> None:
     """Write one record per row of ``pages`` as new WARC files under ``path``, which must not exist yet.
 
     Of the rows with equal payloads of at least ``min_revisit_bytes``, those with the smallest id are responses and the
     others revisits without a payload. A null payload counts as empty, a null id as larger than all others, and a null
     address is left out; characters that an address must not hold are percent-encoded. Rows that repeat both id and
-    payload are records of their own. Integer ids only.
+    payload are records of their own. Integer ids only. A compressed file is read by one task, one with ``compression`` "none"
+    by many.
     """
     index = (payload_index(pages, id_col, payload_col, chunk_bytes)
              .groupBy("id", "version", "payload_bytes", "payload_digest").agg(F.count("*").alias("copies")))
@@ -113,7 +114,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", uri_col: st
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     (rows.mapInArrow(segments, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\r\n\r\n").text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", compression).text(path))
 
 
 def _record(row: dict, payload: memoryview, copy: str, date: str, chunk_bytes: int) -> Iterator[bytes]:

@@ -46,7 +46,7 @@ def test_records_come_back_whole(spark, scratch, chunk, least):
 
 def test_files_split_anywhere(spark, scratch):
     table = spark.createDataFrame(PAGES, "page_id long, url string, html string")
-    write_warc(table.coalesce(1), f"{scratch}/w", chunk_bytes=300)
+    write_warc(table.coalesce(1), f"{scratch}/w", chunk_bytes=300, compression="none")
     old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
     try:
         spark.conf.set("spark.sql.files.openCostInBytes", 0)
@@ -70,7 +70,8 @@ def test_repeated_and_missing_rows(spark, scratch):
 
 
 def test_damage_is_noticed(spark, scratch):
-    write_warc(spark.createDataFrame(PAGES, "page_id long, url string, html string").coalesce(1), f"{scratch}/w", chunk_bytes=9000)
+    write_warc(spark.createDataFrame(PAGES, "page_id long, url string, html string").coalesce(1), f"{scratch}/w",
+               chunk_bytes=9000, compression="none")
     (name,) = glob.glob(f"{scratch}/w/part-*")
     data = open(name, "rb").read()
     open(f"{scratch}/damaged.warc", "wb").write(data.replace(b"long long", b"long lung", 1))
