@@ -12,81 +12,75 @@ from pyspark.sql import functions as F
 from ..functions.numbers import col_of
 
 
-def _running_counts(batches):
-    """Inside one range partition sorted by (name, value): rows of the same column before each
-    value, carried across Arrow batches."""
-    import pandas as pd
-    from pyspark import TaskContext
-    pid = TaskContext.get().partitionId()
-    carry = {}
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        before = pdf.groupby("name", sort=False)["n"].cumsum() - pdf["n"]
-        start = pdf["name"].map(lambda k: carry.get(k, 0))
-        out = pd.DataFrame({"name": pdf["name"], "value": pdf["value"], "n": pdf["n"],
-                            "pid": pid, "local_before": before + start})
-        for k, tot in pdf.groupby("name", sort=False)["n"].sum().items():
-            carry[k] = carry.get(k, 0) + int(tot)
-        yield out
-
-
-def _pick_ranks(ranks: dict, offsets: dict):
-    """Values at the wanted 0-based ranks of each column, from batches of running counts."""
-    import numpy as np
-    import pandas as pd
+SLOTS_PER_OCTAVE = 32
+SLOTS_PER_PASS = 128
+ROWS_TO_TELL_APART = 200_000
 
-    def run(batches):
-        for pdf in batches:
-            found = []
-            for (pid, name), g in pdf.groupby(["pid", "name"], sort=False):
-                before = g["local_before"].to_numpy() + offsets[(pid, name)]
-                wanted = ranks[name][(ranks[name] >= before[0]) & (ranks[name] < before[-1] + g["n"].iloc[-1])]
-                at = np.searchsorted(before, wanted, side="right") - 1
-                found.append(pd.DataFrame({"name": name, "rank": wanted, "value": g["value"].to_numpy()[at]}))
-            if found:
-                yield pd.concat(found, ignore_index=True)
-    return run
-
-
-def exact_quantiles_long(long: DataFrame, levels: dict[str, list[float]], partitions: int | None = None,
+
+def _scale_slot(value: Column) -> Column:
+    """A whole number that grows with the value: 32 steps each time its size doubles, from the smallest double up.
+
+    Infinite values and NaN, which Spark orders last, have slots of their own.
+    """
+    size = F.least(F.log2(F.abs(value)) + 1100, F.lit(3000.0))
+    return (F.when(F.isnan(value), F.lit(4000 * SLOTS_PER_OCTAVE)).when(value == 0, F.lit(0))
+            .otherwise(F.floor(F.signum(value) * size * SLOTS_PER_OCTAVE)).cast("int"))
+
+
+def exact_quantiles_long(long: DataFrame, levels: dict[str, list[float]],
                          weight: str | None = None) -> dict[tuple[str, float], float | None]:
-    """Exact interpolated quantiles of every column of a long (name, value[, weight]) frame.
+    """Exact interpolated quantiles of every column of a long (name, value[, weight]) frame, by radix selection.
 
-    Values are reduced to distinct (name, value) counts (a hot value becomes one row), range-
-    partitioned and sorted, and each partition computes running counts locally; the totals per
-    partition turn those into global ranks.  Each partition then looks up the wanted ranks,
-    floor(h) and floor(h) + 1 with h = (n - 1) q, among its own values.
+    The first pass counts values by their order of magnitude, each later one by equal parts of the slots that hold a
+    wanted rank, floor(h) or floor(h) + 1 with h = (n - 1) q, until such a slot holds a single value or few rows are left,
+    which the last pass counts value by value. Nothing is sorted; a frequent value is reduced to one row before any
+    shuffle; and the driver gets slot counts, whose number depends on the columns and levels but not on the rows.
     """
-    from ..session import checkpoint
-    import numpy as np
     spark = long.sparkSession
-    w = F.col(weight) if weight else F.lit(1)
-    counts = (long.filter(F.col("value").isNotNull()).groupBy("name", "value")
-                  .agg(F.sum(w).cast("long").alias("n")))
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = counts.repartitionByRange(parts, "name", "value").sortWithinPartitions("name", "value")
-    local = checkpoint(ranged.mapInPandas(_running_counts, "name string, value double, n long, pid int, local_before long"))
-    # One row per (range partition, column), and one rank or two per requested level, reach the driver.
-    parts_of: dict[str, list] = {}
-    for r in local.groupBy("name", "pid").agg(F.sum("n").alias("rows")).collect():
-        parts_of.setdefault(r["name"], []).append((r["pid"], r["rows"]))
-    offsets, ranks, at = {}, {}, {}
-    for name, parts_rows in parts_of.items():
-        total = 0
-        for pid, rows in sorted(parts_rows):
-            offsets[(pid, name)] = total
-            total += rows
-        for q in levels.get(name, []):
-            h = (total - 1) * q
-            at[(name, float(q))] = (int(h), min(int(h) + 1, total - 1), h - int(h))
-        ranks[name] = np.array(sorted({k for (n, _), (a, b, _) in at.items() if n == name for k in (a, b)}), dtype="int64")
-    picked = local.mapInPandas(_pick_ranks(ranks, offsets), "name string, rank long, value double")
-    values = {(r["name"], r["rank"]): r["value"] for r in picked.collect()} if at else {}
+    rows = long.filter(F.col("value").isNotNull()).select(
+        F.col("name").alias("part"), "value", (F.col(weight) if weight else F.lit(1)).cast("long").alias("n"),
+        _scale_slot(F.col("value")).alias("slot"))
+    wanted: dict = {name: None for name in levels}   # ranks to find in each part of the values
+    at, found, slot = {}, {}, "slot"
+    while wanted:
+        counted = rows.groupBy("part", slot).agg(F.sum("n").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+                                                 F.first("slot").alias("place"))
+        slots = counted.select("part", "place", "n", "lo", "hi").toArrow().sort_by([("part", "ascending"), ("lo", "ascending")]).to_pandas()
+        following, splits, left = {}, [], 0
+        for part, here in slots.groupby("part", sort=False):
+            if part not in wanted:
+                continue
+            ends, lo, hi = here["n"].cumsum().to_numpy(), here["lo"].to_numpy(), here["hi"].to_numpy()
+            if wanted[part] is None:
+                for q in levels[part]:
+                    h = (int(ends[-1]) - 1) * q
+                    at[(part, float(q))] = (int(h), min(int(h) + 1, int(ends[-1]) - 1), h - int(h))
+                wanted[part] = {k: (part, k) for (name, _), (a, b, _) in at.items() if name == part for k in (a, b)}
+            for rank, target in wanted[part].items():
+                i = int(ends.searchsorted(rank, side="right"))
+                if lo[i] < hi[i]:
+                    key = (part, int(here["place"].iloc[i]))
+                    if key not in following:
+                        following[key] = {}
+                        left += int(here["n"].iloc[i])
+                        splits.append((*key, len(splits), float(lo[i]), float(hi[i])))
+                    following[key][rank - int(ends[i - 1] if i else 0)] = target
+                else:
+                    found[target] = float(lo[i])
+        wanted = {number: following[part, slot] for part, slot, number, _, _ in splits}
+        if wanted:
+            kind = rows.schema["part"].dataType.simpleString()
+            # One row for each wanted rank at most.
+            split = F.broadcast(spark.createDataFrame(splits, f"part {kind}, slot int, number int, lo double, hi double"))
+            # Halves keep the width of a slot finite.
+            share = (F.col("value") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+            rows = rows.join(split, ["part", "slot"]).select(F.col("number").alias("part"), "value", "n", F.least(
+                F.floor(share * SLOTS_PER_PASS), F.lit(SLOTS_PER_PASS - 1)).cast("int").alias("slot"))
+            slot = "value" if left <= ROWS_TO_TELL_APART else "slot"
     out = {(name, float(q)): None for name, qs in levels.items() for q in qs}
     for (name, q), (low, high, part) in at.items():
-        x0, x1 = values[(name, low)], values[(name, high)]
-        out[(name, q)] = x0 + part * (x1 - x0) if part else x0
+        x0, x1 = found[name, low], found[name, high]
+        out[(name, q)] = x0 + part * (x1 - x0) if part and x0 != x1 else x0
     return out
 
 
@@ -227,8 +221,7 @@ def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
 
 
 def profile(df: DataFrame) -> list[dict]:
-    """Per column in schema order: type, non-null count and, for numbers, mean, sample std,
-    min, quartiles and max.  Two aggregate passes in total."""
+    """Per column in schema order: type, non-null count and, for numbers, mean, sample std, min, quartiles and max."""
     numeric = set(numeric_columns(df))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
@@ -236,16 +229,16 @@ def profile(df: DataFrame) -> list[dict]:
         if c in numeric:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-                     F.max(x).alias(f"max{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
+                     F.max(x).alias(f"max{i}")]
     row = df.agg(*aggs).first()
+    quartiles = quantiles(df, {(c, q): (c, q) for c in df.columns if c in numeric for q in (0.25, 0.5, 0.75)})
     types = dict(df.dtypes)
     out = []
     for i, c in enumerate(df.columns):
         rec = {"position": i + 1, "column_name": c, "data_type": types[c], "rows": row["_rows"], "non_null": row[f"nn{i}"]}
         if c in numeric:
-            q = row[f"q{i}"] or [None, None, None]
-            rec.update(mean=row[f"mean{i}"], std=row[f"std{i}"], min=row[f"min{i}"], p25=q[0], p50=q[1], p75=q[2],
-                       max=row[f"max{i}"])
+            rec.update(mean=row[f"mean{i}"], std=row[f"std{i}"], min=row[f"min{i}"], max=row[f"max{i}"],
+                       **{name: quartiles[c, q] for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))})
         out.append(rec)
     return out
 

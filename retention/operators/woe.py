@@ -8,7 +8,7 @@ Plan, for any number of variables at once:
 
 1. unpivot to (variable, value, label) and reduce to distinct (variable, value) with counts and
    events - a map-side partial aggregate, so a value held by a third of the rows is one row;
-2. one exact ``percentile`` pass with frequencies gives every candidate edge of every n;
+2. exact quantiles of the weighted values give every candidate edge of every n;
 3. one ``groupBy(variable, n, bin)`` over the distinct values counts every candidate binning;
 4. the choice of n per variable reads that small table; WoE and IV are window sums over it.
 """

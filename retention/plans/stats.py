@@ -42,12 +42,12 @@ def _rows(spark, rows, schema):
 
 
 def column_centers(spark: SparkSession, root: str) -> DataFrame:
-    """Median, mean and non-null count of every numeric profile column (one aggregate)."""
+    """Median, mean and non-null count of every numeric profile column."""
     df = Tables(spark, root).player_profiles
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(f"md_{c}") for c in PROFILE_NUMERIC],
-                 *[F.avg(F.col(c).cast("double")).alias(f"mn_{c}") for c in PROFILE_NUMERIC],
+    medians = S.medians(df, PROFILE_NUMERIC)
+    row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"mn_{c}") for c in PROFILE_NUMERIC],
                  *[F.count(c).alias(f"nn_{c}") for c in PROFILE_NUMERIC]).first()
-    return _rows(spark, [(c, row[f"md_{c}"], row[f"mn_{c}"], row[f"nn_{c}"]) for c in PROFILE_NUMERIC],
+    return _rows(spark, [(c, medians[c], row[f"mn_{c}"], row[f"nn_{c}"]) for c in PROFILE_NUMERIC],
                  "column_name string, median double, mean double, non_null bigint")
 
 

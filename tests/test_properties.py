@@ -143,6 +143,24 @@ def test_quantiles_match_numpy(spark):
         assert got[str(q)] == pytest.approx(float(np.quantile(values, q)), abs=1e-9)
 
 
+@pytest.mark.parametrize("few", [0, 200_000])
+def test_quantiles_of_extreme_values(spark, monkeypatch, few):
+    from retention.operators import stats
+    monkeypatch.setattr(stats, "ROWS_TO_TELL_APART", few)
+    rng = np.random.default_rng(2)
+    columns = {"tiny": -rng.exponential(size=400) * 1e-300, "huge": rng.choice([5e-324, 1e-323, 0.5, 1.7e308, -1.7e308], 400),
+               "near": 1e9 + rng.integers(0, 10**6, 400), "hot": np.where(rng.random(400) < 0.4, 0.0, rng.normal(size=400))}
+    df = spark.createDataFrame(list(zip(*[v.tolist() for v in columns.values()])), ", ".join(f"{c} double" for c in columns))
+    levels = [0.0, 0.25, 100 / 399, 0.5, 1.0]
+    got = stats.quantiles(df, {(c, q): (c, q) for c in columns for q in levels})
+    for (c, q), value in got.items():
+        v, h = np.sort(columns[c]), 399 * q
+        low, high = v[int(h)], v[min(int(h) + 1, 399)]
+        assert value == pytest.approx(low + (h - int(h)) * (high - low) if h % 1 else low, rel=1e-12, abs=0)
+    missing = df.selectExpr("cast(null as double) none", "double('NaN') odd", "double('-inf') low")
+    assert str(stats.medians(missing, ["none", "odd", "low"])) == "{'none': None, 'odd': nan, 'low': -inf}"
+
+
 def test_numeric_bins_same_in_any_partitioning(spark):
     rng = np.random.default_rng(9)
     x = np.round(rng.exponential(5.0, 800), 1).tolist()
