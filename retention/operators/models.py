@@ -1,10 +1,10 @@
 """Classifiers of the churn class on ``pyspark.ml``, and their predictions.
 
 Defaults: L2 logistic regression with C = 1; boosted trees of depth 3, 100 rounds, rate 0.1,
-all rows and half the features per split, seed 42; a forest of 100 trees.  Caller parameters
-use the common boosting names (max_depth, n_estimators, learning_rate, subsample,
-colsample_bytree, seed) and are merged in; a name with no Spark counterpart is rejected rather
-than silently ignored.
+all rows and half the features per split, seed 42; second-order boosted trees with L1 and L2 weights,
+see ``boosting``; a forest of 100 trees.  Caller parameters use the common boosting names (max_depth,
+n_estimators, learning_rate, subsample, colsample_bytree, seed) and are merged in; a name without a
+counterpart is rejected rather than silently ignored.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .boosting import fit_second_order
+
 FEATURES = "features_vec"
 LABEL = "label"
 
@@ -95,6 +97,8 @@ def stable_order(df: DataFrame, rows: int | None = None) -> DataFrame:
 
 def fit(model: str, train: DataFrame, params: dict | None = None):
     rows = train.count()
+    if model == "second_order":
+        return fit_second_order(stable_order(train, rows), [params or {}])[0]
     return make_classifier(model, params, rows).fit(to_ml(stable_order(train, rows)))
 
 

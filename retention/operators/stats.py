@@ -6,6 +6,7 @@ aggregate passes as it can: one job for any number of medians, one for any numbe
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,26 +46,29 @@ def exact_quantiles_long(long: DataFrame, levels: dict[str, list[float]],
     while wanted:
         counted = rows.groupBy("part", slot).agg(F.sum("n").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
                                                  F.first("slot").alias("place"))
-        slots = counted.select("part", "place", "n", "lo", "hi").toArrow().sort_by([("part", "ascending"), ("lo", "ascending")]).to_pandas()
+        slots = counted.select("part", "lo", "hi", "n", "place").toArrow().sort_by([("part", "ascending"), ("lo", "ascending")])
+        parts, lo, hi, n, place = (c.to_numpy() for c in slots.columns)
+        starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])) if len(parts) else []
+        ends = np.cumsum(n)
         following, splits, left = {}, [], 0
-        for part, here in slots.groupby("part", sort=False):
+        for start, stop in zip(starts, [*starts[1:], len(parts)], strict=True):
+            part, before = parts[start], int(ends[start] - n[start])
             if part not in wanted:
                 continue
-            ends, lo, hi = here["n"].cumsum().to_numpy(), here["lo"].to_numpy(), here["hi"].to_numpy()
             if wanted[part] is None:
+                last = int(ends[stop - 1]) - before - 1
                 for q in levels[part]:
-                    h = (int(ends[-1]) - 1) * q
-                    at[(part, float(q))] = (int(h), min(int(h) + 1, int(ends[-1]) - 1), h - int(h))
-                wanted[part] = {k: (part, k) for (name, _), (a, b, _) in at.items() if name == part for k in (a, b)}
+                    at[part, float(q)] = (int(last * q), min(int(last * q) + 1, last), last * q - int(last * q))
+                wanted[part] = {k: (part, k) for q in levels[part] for k in at[part, float(q)][:2]}
             for rank, target in wanted[part].items():
-                i = int(ends.searchsorted(rank, side="right"))
+                i = start + int(ends[start:stop].searchsorted(before + rank, side="right"))
                 if lo[i] < hi[i]:
-                    key = (part, int(here["place"].iloc[i]))
+                    key = (part, int(place[i]))
                     if key not in following:
                         following[key] = {}
-                        left += int(here["n"].iloc[i])
-                        splits.append((*key, len(splits), float(lo[i]), float(hi[i])))
-                    following[key][rank - int(ends[i - 1] if i else 0)] = target
+                        left += int(n[i])
+                        splits.append((part if isinstance(part, str) else int(part), key[1], len(splits), float(lo[i]), float(hi[i])))
+                    following[key][before + rank - int(ends[i] - n[i])] = target
                 else:
                     found[target] = float(lo[i])
         wanted = {number: following[part, slot] for part, slot, number, _, _ in splits}
@@ -161,8 +165,6 @@ def pairwise_moments(df: DataFrame, cols) -> dict[tuple[int, int], tuple]:
     pairwise); only k^2 partial rows per task are shuffled and summed.  The shift by a first
     pass of means keeps the sums of squares well conditioned.
     """
-    import numpy as np
-
     k = len(cols)
     shift = [v if v is not None else 0.0 for v in means(df, cols).values()]
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning as R
 from ..operators import models as M
+from ..operators.boosting import fit_second_order
 from ..operators.metrics import METRIC_COLUMNS, binary_metrics
 from ..operators.sampling import stratified_folds
 from ..operators.smote import smote
@@ -69,6 +70,20 @@ def boosted_trees_holdout(spark: SparkSession, root: str) -> DataFrame:
     return _one_model(spark, root, "boosted", "boosted")
 
 
+def second_order_trees_holdout(spark: SparkSession, root: str, l2=(0.0, 0.5), l1: float = 0.0, **params) -> DataFrame:
+    """Hold-out metrics of second-order boosted trees for each L2 weight, beside the row of ``boosted_trees_holdout``.
+
+    All weights are fitted in the same passes; ``params`` are further parameters of the second-order trees.
+    """
+    h = Holdout(spark, root)
+    grid = [{**params, "reg_lambda": float(w), "reg_alpha": float(l1)} for w in l2]
+    rows = [h.row("boosted", "boosted")]
+    for weight, model in zip(l2, fit_second_order(M.stable_order(h.balanced), grid), strict=True):
+        metrics = binary_metrics(M.churn_probability(model.transform(M.to_ml(h.test))), "label", "pred", "p")
+        rows.append((f"second_order_{weight:g}", *[metrics[c] for c in METRIC_COLUMNS]))
+    return spark.createDataFrame(rows, METRICS_SCHEMA)
+
+
 def random_forest_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out metrics of a 100-tree random forest."""
     return _one_model(spark, root, "forest", "forest")
@@ -116,28 +131,42 @@ def cross_validate_f1(spark: SparkSession, root: str, k: int = 3, seed=SEED) ->
     return spark.createDataFrame(rows, "fold int, f1 double")
 
 
-# The search grid in the common boosting parameter names.  An L2 weight has no counterpart in
-# Spark's boosted trees, so it is not searched.
-SEARCH_GRID = {"max_depth": [2, 3, 5], "n_estimators": [20, 50, 100], "learning_rate": [0.3, 0.1, 0.01]}
+# The search grid of the second-order trees, in the common boosting parameter names.
+SEARCH_GRID = {"max_depth": [2, 3, 5], "n_estimators": [20, 50, 100], "learning_rate": [0.3, 0.1, 0.01], "reg_lambda": [0.0, 0.5]}
+
 
+def staged_f1(part, points: list[dict]) -> list[float]:
+    """F1 of every grid point on one (training rows, held-out rows) pair.
 
-def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k: int = 2, seed=SEED,
-                  parallelism: int = 8) -> DataFrame:
-    """Up to ``n_iter`` grid points drawn with a seeded generator, each scored by k-fold F1;
-    the best is flagged and saved for ``churn_model_fit(tuned=True)``.  ``parallelism`` fits run at a time."""
+    Points that differ only in their number of trees share one fit and are scored at their own length; all fits share
+    their passes over the training rows.
+    """
+    balanced, held = part
+    longest: dict[str, dict] = {}
+    for p in points:
+        key = json.dumps({k: v for k, v in p.items() if k != "n_estimators"}, sort_keys=True)
+        if key not in longest or p["n_estimators"] > longest[key]["n_estimators"]:
+            longest[key] = p
+    models = dict(zip(longest, fit_second_order(M.stable_order(balanced), list(longest.values())), strict=True))
+    test, out = M.to_ml(held), []
+    for p in points:
+        model = models[json.dumps({k: v for k, v in p.items() if k != "n_estimators"}, sort_keys=True)]
+        pred = M.churn_probability(model.shortened(p["n_estimators"]).transform(test))
+        out.append(binary_metrics(pred, "label", "pred", "p")["f1"])
+    return out
+
+
+def random_search(spark: SparkSession, root: str, grid=None, n_iter: int = 10, k: int = 2, seed=SEED) -> DataFrame:
+    """Up to ``n_iter`` grid points drawn with a seeded generator, each scored by k-fold F1 of second-order trees;
+    the best is flagged and saved for ``churn_model_fit(tuned=True)``."""
     grid = grid or SEARCH_GRID
     names = sorted(grid)
     points = [dict(zip(names, vals)) for vals in product(*[grid[n] for n in names])]
     if len(points) > n_iter:
         points = random.Random(seed).sample(points, n_iter)
     _, folds = _labelled_folds(spark, root, k, seed)
-    parts = fold_parts(folds, k, seed)
-    tasks = [(i, f) for i in range(len(points)) for f in range(k)]
-    f1s = M.parallel_map(lambda t: _f1(parts[t[1]], "boosted", points[t[0]]), tasks, parallelism)
-    scored = []
-    for i, p in enumerate(points):
-        mine = [v for (j, _), v in zip(tasks, f1s) if j == i]
-        scored.append((i, json.dumps(p, sort_keys=True), sum(mine) / len(mine)))
+    f1s = M.parallel_map(lambda part: staged_f1(part, points), fold_parts(folds, k, seed))
+    scored = [(i, json.dumps(p, sort_keys=True), sum(f[i] for f in f1s) / k) for i, p in enumerate(points)]
     best = max(scored, key=lambda r: (r[2], -r[0]))[0]
     rows = [(i, params, f1, i == best) for i, params, f1 in scored]
     result = spark.createDataFrame(rows, "candidate int, params string, f1 double, best boolean")
@@ -182,7 +211,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def fit_churn_model(spark: SparkSession, wide: DataFrame, out: str, threshold: float = 0.02, seed=SEED,
-                    params: dict | None = None) -> tuple[PipelineModel, list[str]]:
+                    params: dict | None = None, model: str = "boosted") -> tuple[PipelineModel, list[str]]:
     """Fit the bundle (cleaning statistics, scaling bounds, selected features, boosted trees)
     on all labelled players, oversampled, and save it under ``out``."""
     prep = fit_preparer(wide)
@@ -192,20 +221,20 @@ def fit_churn_model(spark: SparkSession, wide: DataFrame, out: str, threshold: f
     features = [f for _, f, _ in ranking]
     if not features:
         raise ValueError(f"no feature correlates with churn above {threshold}")
-    bundle = fit_bundle(prep, R.minmax_bounds(lab, feature_columns(lab)), features, lab, seed, params)
+    bundle = fit_bundle(prep, R.minmax_bounds(lab, feature_columns(lab)), features, lab, seed, params, model)
     save_bundle(spark, bundle, features, out)
     return bundle, features
 
 
 def fit_bundle(prep: R.PreparerModel, bounds: dict, features: list[str], prepared: DataFrame, seed=SEED,
-               params: dict | None = None) -> PipelineModel:
+               params: dict | None = None, model: str = "boosted") -> PipelineModel:
     """One model from raw wide rows to scores: cleaning, scaling, the feature list, and boosted trees fitted on the
     players of ``prepared`` (cleaned, not yet scaled), oversampled."""
     scaler = R.MinMaxScalerModel(bounds=json.dumps(bounds))
     vec = scaler.transform(prepared).select("user_id", "is_churned", F.array(*features).alias("features"))
-    gbt = M.fit("boosted", checkpoint(smote(vec, seed=seed, row_id="row_id")), params)
+    trees = M.fit(model, checkpoint(smote(vec, seed=seed, row_id="row_id")), params)
     assembler = VectorAssembler(inputCols=features, outputCol=M.FEATURES, handleInvalid="keep")
-    return PipelineModel(stages=[prep, scaler, assembler, gbt])
+    return PipelineModel(stages=[prep, scaler, assembler, trees])
 
 
 def save_bundle(spark: SparkSession, bundle: PipelineModel, features: list[str], out: str) -> None:
@@ -223,13 +252,14 @@ def load_churn_model(spark: SparkSession, out: str) -> tuple[PipelineModel, Data
 
 def churn_model_fit(spark: SparkSession, root: str, refit: bool = False, tuned: bool = False) -> DataFrame:
     """Fit and save the churn model with its feature list, scaling and cleaning state; an
-    existing saved model is reused unless ``refit``.  ``tuned`` refits with the parameters that
-    ``random_search`` found best."""
+    existing saved model is reused unless ``refit``.  ``tuned`` refits second-order trees with the
+    parameters that ``random_search`` found best."""
     out = model_dir(spark, root)
     if not (refit or tuned) and _exists(spark, f"{out}/bundle") and _exists(spark, f"{out}/features"):
         return load_churn_model(spark, out)[1]
     params = searched_parameters(spark, root) if tuned else None
-    fit_churn_model(spark, checkpoint(wide_dataset(spark, root)), out, params=params)
+    fit_churn_model(spark, checkpoint(wide_dataset(spark, root)), out, params=params,
+                    model="second_order" if tuned else "boosted")
     return spark.read.parquet(f"{out}/features")
 
 
