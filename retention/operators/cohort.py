@@ -121,15 +121,20 @@ def cohort_profiles(sample: DataFrame, accounts: DataFrame, soc_records: DataFra
     return out.distinct()
 
 
+def country_name(column: str) -> F.Column:
+    """A country without surrounding white space and in lower case; NULL if nothing is left."""
+    name = F.lower(strip_space(column))
+    return F.when(name != "", name)
+
+
 def account_milestones(accounts: DataFrame, project_id: int = GAME_PROJECT) -> DataFrame:
     """Milestone gaps, return flag and a normalised country for every account of the project."""
-    country = F.lower(strip_space("reg_country_name"))
     return (accounts.filter(F.col("project_id") == project_id)
                     .select("user_id",
                             F.datediff(F.to_date("login_first_ts"), F.to_date("register_ts")).alias("days_between_reg_fl"),
                             F.coalesce(F.datediff(F.to_date("donate_first_ts"), F.to_date("login_first_ts")), F.lit(-1)).alias("days_between_fl_df"),
                             F.col("return_ts").isNotNull().cast("int").alias("has_return_date"),
-                            F.when(country == "", None).otherwise(country).alias("country")))
+                            country_name("reg_country_name").alias("country")))
 
 
 def parse_birth_dates(soc_records: DataFrame, as_of) -> DataFrame:

@@ -54,6 +54,46 @@ def stratified_folds(df: DataFrame, key: str, label: str, seed, k: int = 3,
     return ranked.select(*df.columns, (F.col("_rank") % k).cast("int").alias("fold"))
 
 
+def grouped_folds(df: DataFrame, group: str, label: str, seed, k: int = 3, units: int = 4096) -> DataFrame:
+    """Add ``fold`` in 0..k-1 so that no value of ``group`` (NULL is one, too) is in two folds, with sizes and class shares
+    as even as that allows.
+
+    Groups are dealt largest first, each to the fold that stays closest to an equal share of every class.  Groups with
+    less than one in ``units`` of the rows are dealt together, by hash, so the driver sees few units however many groups
+    there are.
+    """
+    counts = df.groupBy(F.col(group).alias("_group"), F.col(label).alias("_label")).agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("_group").agg(F.sum("n").alias("size"))
+    least = (sizes.agg(F.sum("size")).first()[0] or 0) / units
+    kind = df.schema[group].dataType.simpleString()
+    large = F.col("size") >= least
+    unit = F.struct(F.when(large, -1).otherwise((seeded_hash(f"{seed}:group", "_group") % units).cast("int")).alias("bucket"),
+                    F.when(large, F.col("_group")).alias("name"))
+    named = sizes.select("_group", unit.alias("unit"))
+    same = F.col("_group").eqNullSafe(F.col("_other"))
+    dealt: dict = {}
+    for r in (counts.join(named.withColumnRenamed("_group", "_other"), same).groupBy("unit", "_label")
+              .agg(F.sum("n").alias("n")).collect()):
+        dealt.setdefault((r["unit"]["bucket"], r["unit"]["name"]), {})[r["_label"]] = r["n"]
+    totals: dict = {}
+    for classes in dealt.values():
+        for c, n in classes.items():
+            totals[c] = totals.get(c, 0) + n
+    filled = [dict.fromkeys(totals, 0) for _ in range(k)]
+    rows = []
+    for (bucket, name), classes in sorted(dealt.items(), key=lambda u: (-sum(u[1].values()), u[0][0], str(u[0][1]))):
+        # The rise of the summed squared shares, if the unit went to each fold.
+        rise = [sum(((f[c] + n) ** 2 - f[c] ** 2) / totals[c] ** 2 for c, n in classes.items()) for f in filled]
+        fold = rise.index(min(rise))
+        for c, n in classes.items():
+            filled[fold][c] += n
+        rows.append((bucket, name, fold))
+    # At most two units for each of ``units``.
+    folds = F.broadcast(df.sparkSession.createDataFrame(rows, f"bucket int, name {kind}, fold int"))
+    unit_fold = named.join(folds, (F.col("unit.bucket") == F.col("bucket")) & F.col("unit.name").eqNullSafe(F.col("name")))
+    return df.join(unit_fold.select("_group", "fold"), F.col(group).eqNullSafe(F.col("_group"))).select(*df.columns, "fold")
+
+
 def permute_columns(df: DataFrame, key: str, features: list[str], seed, pre_shuffle: bool = False,
                     variant_col: str = "variant", bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """One copy of ``df`` per feature, with that feature's values moved between rows by a seeded

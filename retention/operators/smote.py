@@ -4,11 +4,10 @@ Minority rows are added until minority / majority reaches ``ratio``.  Each new r
 ``x + u (y - x)`` for a minority row ``x``, one of its ``k`` nearest other minority rows ``y``
 (Euclidean, ties by key) and ``u`` in [0, 1).
 
-Exact nearest neighbours need every minority pair compared, so the minority rows are cut into
-blocks of bounded size and every unordered pair of blocks meets once in one group.  Each group
-computes distances in numpy, in chunks, in both directions and emits only its top ``k`` per
-row; a window over (row) of at most ``k x blocks`` candidates keeps the global top ``k``.  No
-pair list is ever materialised and no task holds more than two blocks.
+Nearest neighbours are exact.  Rows gather around pivots, in blocks of bounded size, and first find
+neighbours in their own block.  By the triangle inequality a block whose pivot is farther from a row
+than the block's radius plus the row's k-th distance so far holds nothing better, so a row is sent only
+to the other blocks.  No task holds more than two blocks, and each emits only its top ``k`` per row.
 
 Draws are seeded hashes of (seed, key, copy number), so the output does not depend on
 partitioning.  SMOTE belongs to fitting only; it is never a stage of a scoring pipeline.
@@ -35,6 +34,8 @@ def synthetic_count(majority: int, minority: int, ratio: float) -> int:
 
 CHUNK_ROWS = 512  # query rows per distance chunk: CHUNK_ROWS x block rows doubles in memory
 PAIR_ROWS = 65_536  # pairs whose exact distance is taken at once
+MAX_PIVOTS = 2048  # beyond, the rows around a pivot are cut into several blocks
+_FOUND = "qkey long, rkey long, d2 double"
 
 
 def _top_k(qx, qk, rx, rk, k: int):
@@ -60,42 +61,90 @@ def _top_k(qx, qk, rx, rk, k: int):
         yield pd.DataFrame({"qkey": keys[rows[best]], "rkey": rk[cols[best]], "d2": d2[best]})
 
 
-def _knn_pair(k: int):
-    """Both directions of one unordered block pair: rows of the lower block against the upper
-    one and back (a block paired with itself once)."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo_blk, hi_blk = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
-        x = np.stack(pdf["features"].to_numpy()).astype("float64")
-        keys = pdf["key"].to_numpy(dtype="int64")
-        own = pdf["_blk"].to_numpy()
-        a, b = own == lo_blk, own == hi_blk
-        out = [pd.DataFrame({"qkey": keys[:0], "rkey": keys[:0], "d2": x[:0, 0]})]
-        if a.any() and b.any():
-            out += _top_k(x[a], keys[a], x[b], keys[b], k)
-            if lo_blk != hi_blk:
-                out += _top_k(x[b], keys[b], x[a], keys[a], k)
-        return pd.concat(out, ignore_index=True)
-    return run
+def _matrix(features) -> np.ndarray:
+    return np.stack(features.to_numpy()).astype("float64")
+
+
+def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distances of all rows to all pivots; too short by rounding at most."""
+    d2 = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2.0 * x @ pivots.T
+    return np.sqrt(np.maximum(d2, 0))
+
+
+def _search(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    none = pd.DataFrame({"qkey": np.zeros(0, "int64"), "rkey": np.zeros(0, "int64"), "d2": np.zeros(0)})
+    if queries.empty or rows.empty:
+        return none
+    return pd.concat([none, *_top_k(_matrix(queries["features"]), queries["key"].to_numpy("int64"),
+                                    _matrix(rows["features"]), rows["key"].to_numpy("int64"), k)], ignore_index=True)
+
+
+def _around_pivots(points: DataFrame, pivots: np.ndarray, block_rows: int, seed) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """``points`` with the block they belong to, and each block's pivot and radius.
+
+    A point belongs to its nearest pivot; a pivot with more than ``block_rows`` points has several blocks.
+    """
+    def nearest(batches):
+        for pdf in batches:
+            for lo in range(0, len(pdf), CHUNK_ROWS):
+                part = pdf.iloc[lo:lo + CHUNK_ROWS]
+                d = _distances(_matrix(part["features"]), pivots)
+                yield part.assign(cell=d.argmin(1).astype("int32"), away=d.min(1))
+
+    placed = checkpoint(points.select("key", "features").mapInPandas(nearest, "key long, features array<double>, cell int, away double"))
+    cells = sorted(placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect())
+    parts = [-(-r["n"] // block_rows) for r in cells]
+    first = np.cumsum([0, *parts])
+    # One row for each pivot.
+    table = F.broadcast(points.sparkSession.createDataFrame(
+        [(r["cell"], int(f), p) for r, f, p in zip(cells, first, parts)], "cell int, first int, parts int"))
+    blocks = placed.join(table, "cell").select(
+        "key", "features", (F.col("first") + seeded_hash(f"{seed}:block", "key") % F.col("parts")).cast("int").alias("block"))
+    return blocks, np.repeat([r["cell"] for r in cells], parts), np.repeat([r["radius"] for r in cells], parts)
+
+
+def open_blocks(blocks: DataFrame, found: DataFrame, pivots: np.ndarray, radius: np.ndarray, k: int) -> DataFrame:
+    """``(key, features, block, other)``: every block other than its own that may hold a better neighbour of a row."""
+    limits = found.groupBy(F.col("qkey").alias("key")).agg(F.count("*").alias("n"), F.max("d2").alias("d2"))
+    rows = blocks.join(limits, "key", "left").withColumn("limit", F.when(F.col("n") >= k, F.sqrt("d2")).otherwise(F.lit(float("inf"))))
+
+    def ask(batches):
+        for pdf in batches:
+            for lo in range(0, len(pdf), CHUNK_ROWS):
+                part = pdf.iloc[lo:lo + CHUNK_ROWS]
+                d, limit = _distances(_matrix(part["features"]), pivots), part["limit"].to_numpy()[:, None]
+                # Equal distances count, as ties go to the lower key; the margin covers rounding.
+                may = d - radius <= limit + 1e-6 * (1 + d)
+                may[np.arange(len(part)), part["block"].to_numpy()] = False
+                row, other = np.nonzero(may)
+                yield part[["key", "features", "block"]].iloc[row].assign(other=other.astype("int32"))
+
+    return rows.select("key", "features", "block", "limit").mapInPandas(ask, "key long, features array<double>, block int, other int")
 
 
 def nearest_neighbours(points: DataFrame, k: int = 5, block_rows: int = 4096, seed=42,
                        count: int | None = None) -> DataFrame:
     """(qkey, nn, rkey, d2): the ``k`` nearest other points of every point, nn = 0..k-1.
 
-    ``points`` has ``key`` (long) and ``features`` (array<double>).  Every row is sent once to
-    each unordered pair of blocks it belongs to (``blocks`` copies in all), and each pair
-    computes both directions.
+    ``points`` has ``key`` (long) and ``features`` (array<double>).
     """
     n = points.count() if count is None else count
-    blocks = max(1, math.ceil(n / block_rows))
-    pts = points.withColumn("_blk", F.pmod(seeded_hash(f"{seed}:block", "key"), F.lit(blocks)).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other")
-    pairs = pts.select("key", "features", "_blk", other)
-    pairs = pairs.select("key", "features", "_blk", F.least("_blk", "_other").alias("lo"),
-                         F.greatest("_blk", "_other").alias("hi"))
-    cand = pairs.groupBy("lo", "hi").applyInPandas(_knn_pair(k), "qkey long, rkey long, d2 double")
+    if n <= block_rows:
+        found = points.select("key", "features", F.lit(0).alias("block")).groupBy("block").applyInPandas(
+            lambda pdf: _search(pdf, pdf, k), _FOUND)
+    else:
+        chosen = points.orderBy(seeded_hash(f"{seed}:pivot", "key"), "key").limit(min(MAX_PIVOTS, math.ceil(n / block_rows)))
+        pivots = np.array([r["features"] for r in chosen.select("features").collect()], "float64")
+        blocks, cell, radius = _around_pivots(points, pivots, block_rows, seed)
+        near = checkpoint(blocks.groupBy("block").applyInPandas(lambda pdf: _search(pdf, pdf, k), _FOUND))
+        asked = checkpoint(open_blocks(blocks, near, pivots[cell], radius, k))
+        pairs = asked.select(F.col("block").alias("asking"), F.col("other").alias("held")).distinct()
+        rows = blocks.join(pairs, blocks["block"] == pairs["held"]).select("key", "features", "asking", "held")
+        far = asked.groupBy("block", "other").cogroup(rows.groupBy("asking", "held")).applyInPandas(
+            lambda queries, others: _search(queries, others, k), _FOUND)
+        found = near.unionByName(far)
     w = Window.partitionBy("qkey").orderBy("d2", "rkey")
-    return cand.withColumn("nn", F.row_number().over(w) - 1).filter(F.col("nn") < k)
+    return found.withColumn("nn", F.row_number().over(w) - 1).filter(F.col("nn") < k)
 
 
 def smote(df: DataFrame, key: str = "user_id", label: str = "is_churned", features: str = "features",

@@ -190,6 +190,23 @@ def test_neighbours_equal_brute_force(spark):
     assert got == want
 
 
+def test_clustered_points_skip_most_blocks(spark):
+    from retention.operators import smote as N
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(12, 4)) * 100
+    x = np.concatenate([c + rng.normal(size=(50, 4)) for c in centres])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "key long, features array<double>").repartition(3)
+    blocks, cell, radius = N._around_pivots(df, centres, 60, 1)
+    near = blocks.groupBy("block").applyInPandas(lambda pdf: N._search(pdf, pdf, 5), N._FOUND)
+    assert len(cell) == 12 and N.open_blocks(blocks, near, centres[cell], radius, 5).count() == 0
+    got = {}
+    for r in N.nearest_neighbours(df, 5, block_rows=40).orderBy("nn").collect():
+        got.setdefault(r["qkey"], []).append(r["rkey"])
+    d2 = ((x[:, None] - x[None]) ** 2).sum(2)
+    np.fill_diagonal(d2, np.inf)
+    assert got == {i: np.argsort(d2[i])[:5].tolist() for i in range(600)}
+
+
 def test_constant_columns_have_no_correlation(spark):
     from retention.operators.stats import correlations_with
     rows = [(0.1, float(i % 7), i % 2) for i in range(103 * 4)]
