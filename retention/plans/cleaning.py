@@ -180,10 +180,10 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
 
 # --- cluster flags and principal components ----------------------------------------------
 
-def derived_fields(prepared: DataFrame) -> list[str]:
-    """Fields for clustering and compression: every prepared column but key, label and the
-    one-hot flags."""
-    return [c for c in prepared.columns if c not in ("user_id", "is_churned") and not c.startswith("Type_")]
+def derived_fields(prepared: DataFrame, kept_out=()) -> list[str]:
+    """Fields for clustering and compression: every prepared column but key, label, the one-hot
+    flags and those that a caller's rule keeps out."""
+    return [c for c in prepared.columns if c not in ("user_id", "is_churned", *kept_out) and not c.startswith("Type_")]
 
 
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
@@ -222,6 +222,23 @@ def prepare_with_derived(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(prepared)
 
 
+# A payment is never negative, and a large one is no error to cap.
+PAYMENT_RULE = R.CustomRule("greatest(coalesce({column}, 0), 0)", keep_out=["pay_amt"])
+
+
+def custom_rule_features(spark: SparkSession, root: str, custom: dict | None = None) -> DataFrame:
+    """Cleaning with a caller's own rules, by default one for payments, with cluster flags and principal components of
+    the columns that the rules do not keep out."""
+    from ..operators.derived import fit_derived
+    from ..session import checkpoint
+    wide = checkpoint(wide_dataset(spark, root))
+    preparer = fit_preparer(wide, custom=custom or {"pay_amt": PAYMENT_RULE})
+    prepared = checkpoint(preparer.transform(wide))
+    kept_out = preparer.kept_out(prepared.columns)
+    out = fit_derived(labelled(prepared), derived_fields(prepared, kept_out)).transform(prepared)
+    return out.select("user_id", *kept_out, *[c for c in out.columns if c.startswith(("cluster_", "pca_"))])
+
+
 def prepare_simple(spark: SparkSession, root: str) -> DataFrame:
     """The earlier preparer: named rules only (fixed age bounds, payment-gap repair, ping median of
     non-negative values, core type without Other), then zeros; statistics come from the frame
