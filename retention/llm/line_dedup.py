@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _DOC = ["id", "version"]
+_WHITE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -21,7 +22,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines are compared without white space at their ends; blank lines are no part of a passage. An occurrence that
     overlaps the first one in the same text is not a later one.
     """
-    line = F.trim(F.col("raw"))
+    line = F.trim(F.col("raw"), F.lit(_WHITE))
     lines = (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                          F.posexplode(F.split(text_col, "\n")).alias("line", "raw"))
              .select(*_DOC, "line", F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check"),

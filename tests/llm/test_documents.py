@@ -47,6 +47,14 @@ def test_first_occurrence_within_a_text_stays(spark):
     assert remove_repeated_lines(one).first()["text"] == "\n".join(["start", PASSAGE, "between", "end"])
 
 
+@pytest.mark.parametrize("end", ["\r", "\t", "\u00a0 \t", "\u3000"])
+def test_white_space_at_line_ends_does_not_hide_a_copy(spark, end):
+    copy = f"{end}\n".join([*SPLIT_PASSAGE[:2], end, SPLIT_PASSAGE[2], "new"])
+    two = spark.createDataFrame([(1, "\n".join(SPLIT_PASSAGE)), (2, copy)], "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in remove_repeated_lines(two).collect()}
+    assert kept[1] == "\n".join(SPLIT_PASSAGE) and kept[2].split() == ["new"]
+
+
 def plain_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
