@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import duckdb_uniform
@@ -13,7 +13,8 @@ from ..operators import cohort as C
 from ..operators import daily
 from ..session import job_dir
 from ..sources import warehouse as W
-from ..sources.tables import Tables
+from ..sources.tables import COHORT_TABLES, DAILY_LOGS, Tables, read_table
+from ..sources.typed_tables import declare_table, describe_table, load_table
 from .presets import AGE_AS_OF, CHURN_WINDOW, LOG_SPAN, SEED
 
 _U = duckdb_uniform(SEED, "user_id")
@@ -215,8 +216,11 @@ def _metric_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in _KEYS]
 
 
+QUALITY_REASONS = ("null_metric", "negative_metric", "bad_text", "out_of_span")
+
+
 def quality_checks(df: DataFrame, table_name: str, span=LOG_SPAN) -> DataFrame:
-    """Per distinct row: its copy count and the reasons it fails, as one aggregate over all columns."""
+    """Per distinct row: its columns as ``row``, its copy count and the reasons it fails."""
     metrics = _metric_columns(df)
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     numeric = []
@@ -235,8 +239,8 @@ def quality_checks(df: DataFrame, table_name: str, span=LOG_SPAN) -> DataFrame:
                                F.when(neg_any, F.lit("negative_metric")),
                                F.when(bad, F.lit("bad_text")),
                                F.when(out_span, F.lit("out_of_span"))), lambda x: x.isNotNull())
-    return grouped.select(F.lit(table_name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("record"),
-                          "_copies", reasons.alias("reasons"))
+    return grouped.select(F.lit(table_name).alias("table_name"), F.struct(*df.columns).alias("row"), "_copies",
+                          reasons.alias("reasons"))
 
 
 def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -245,26 +249,19 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
     Failing rows go to a quarantine table (table, reason, record, copies) under the shared folder.
     """
     t = Tables(spark, root)
-    checks = reduce(DataFrame.unionByName, [quality_checks(t.get(n), n) for n in QUALITY_TABLES])
-    out = job_dir(spark, root, "log_quality_report")
-    checks.write.mode("overwrite").parquet(f"{out}/checks")
-    checked = spark.read.parquet(f"{out}/checks")
-    (checked.filter(F.size("reasons") > 0)
-            .select("table_name", F.explode("reasons").alias("reason"), "record", "_copies")
-            .withColumnRenamed("_copies", "copies")
-            .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    def has(reason):
-        return F.array_contains("reasons", reason)
-    report = checked.groupBy("table_name").agg(
-        F.sum("_copies").alias("rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated"),
-        F.sum(F.when(has("null_metric"), F.col("_copies")).otherwise(0)).alias("null_metric"),
-        F.sum(F.when(has("negative_metric"), F.col("_copies")).otherwise(0)).alias("negative_metric"),
-        F.sum(F.when(has("bad_text"), F.col("_copies")).otherwise(0)).alias("bad_text"),
-        F.sum(F.when(has("out_of_span"), F.col("_copies")).otherwise(0)).alias("out_of_span"))
-    tables = spark.createDataFrame([(n,) for n in QUALITY_TABLES], "table_name string")
-    return tables.join(report, "table_name", "left").select("table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
-                                         ("rows", "repeated", "null_metric", "negative_metric", "bad_text", "out_of_span")])
+    counts, failing = {}, []
+    for name in QUALITY_TABLES:
+        # Counted while failing rows are written: one pass, and sound rows are never stored.
+        counts[name] = Observation(f"quality of {name}")
+        checks = quality_checks(t.get(name), name).observe(
+            counts[name], F.sum("_copies").alias("rows"), (F.sum("_copies") - F.count(F.lit(1))).alias("repeated"),
+            *[F.sum(F.when(F.array_contains("reasons", r), F.col("_copies"))).alias(r) for r in QUALITY_REASONS])
+        failing.append(checks.filter(F.size("reasons") > 0).select(
+            "table_name", F.explode("reasons").alias("reason"), F.to_json("row").alias("record"), F.col("_copies").alias("copies")))
+    reduce(DataFrame.unionByName, failing).write.mode("overwrite").parquet(f"{job_dir(spark, root, 'log_quality_report')}/quarantine")
+    columns = ["rows", "repeated", *QUALITY_REASONS]
+    return spark.createDataFrame([(name, *[found.get.get(c) or 0 for c in columns]) for name, found in counts.items()],
+                                 "table_name string, " + ", ".join(f"{c} long" for c in columns))
 
 
 def _log_quality_sql() -> str:
@@ -334,3 +331,18 @@ def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [overall(game, "game_accounts"), overall(unlabelled, "not_labelled"),
                                           per_class(cand, "candidates"), per_class(with_level, "level_on_anchor"),
                                           per_class(paid, "paid_to_anchor")])
+
+
+def typed_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort, profiles and daily logs loaded into catalog tables with declared types; one row per table and column."""
+    folder = job_dir(spark, root, "typed_warehouse")
+    database = f"retention_{folder.rpartition('/')[2]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+    found = []
+    for name in [*COHORT_TABLES, *DAILY_LOGS, "payment_days"]:
+        rows = read_table(spark, root, name)
+        declare_table(spark, f"{database}.{name}", rows.schema, f"{folder}/{name}")
+        load_table(f"{database}.{name}", rows, f"{folder}/{name}")
+        found += describe_table(spark, f"{database}.{name}")
+    return spark.createDataFrame(found, "table_name string, position int, column_name string, data_type string, "
+                                        "row_count bigint, null_count bigint")
