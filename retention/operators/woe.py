@@ -91,9 +91,9 @@ def numeric_bins(df: DataFrame, label: str, variables, max_bins: int = MAX_BINS,
     precomputed ``value_counts`` table)."""
     spark = df.sparkSession
     if counts is None:
-        counts = value_counts(df, label, variables)
+        counts = checkpoint(value_counts(df, label, variables))
     counts = counts.filter(F.col("VAR_NAME").isin(list(variables)))
-    vals = counts.filter(F.col("value").isNotNull()).persist()
+    vals = counts.filter(F.col("value").isNotNull())
     nulls = counts.filter(F.col("value").isNull()).select("VAR_NAME", F.col("_n").alias("COUNT"), F.col("_e").alias("EVENT"))
     levels = _levels(max_bins)
     long = vals.select(F.col("VAR_NAME").alias("name"), "value", "_n")
@@ -179,7 +179,7 @@ def bin_table(df: DataFrame, label: str, variables) -> DataFrame:
     numeric = []
     counts = None
     if cand:
-        counts = value_counts(df, label, cand).persist()
+        counts = checkpoint(value_counts(df, label, cand))
         distinct = {r["VAR_NAME"]: r["k"] for r in counts.groupBy("VAR_NAME").agg(F.count(F.lit(1)).alias("k")).collect()}
         numeric = [v for v in cand if distinct.get(v, 0) > 2]
     categorical = [v for v in variables if v not in numeric]
