@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint
+from .partial_sums import SCHEMA, add_up, as_batch
 from .stats import exact_quantiles_long
 
 DEFAULTS = {"max_depth": 3, "n_estimators": 100, "learning_rate": 0.1, "colsample_bytree": 0.5, "min_child_weight": 3.0,
@@ -118,26 +119,9 @@ def _histograms(blocks: DataFrame, parts: int, features: int, width: int, recent
                     place = nodes * width + bins[column]
                     for k, value in enumerate((p - y, p * (1 - p))):
                         sums[m][k, j] += np.bincount(place, value, 2 ** level * width)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                                         ["model", "sums"])
+        yield as_batch(sums)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                here = np.frombuffer(row["sums"])
-                total[row["model"]] = total[row["model"]] + here if row["model"] in total else here
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([s.tobytes() for s in total.values()], pa.binary())],
-                                         ["model", "sums"])
-
-    found = blocks.mapInArrow(local, "model int, sums binary")
-    while parts > 8:  # added up in stages, each over an eighth of the partitions
-        parts = -(-parts // 8)
-        found = found.withColumn("to", F.spark_partition_id() % parts).repartition(parts, "to").drop("to").mapInArrow(add, "model int, sums binary")
-    sums: dict[int, np.ndarray] = {}
-    for row in found.collect():
-        m, here = row["model"], np.frombuffer(row["sums"])
-        sums[m] = sums[m] + here if m in sums else here
+    sums = add_up(blocks.mapInArrow(local, SCHEMA), parts)
     return {m: s.reshape(2, len(growing[m][2]), -1, width) for m, s in sums.items()}
 
 
