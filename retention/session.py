@@ -84,6 +84,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under a folder, without hidden ones."""
+    fs, p = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
 def _file_system(spark: SparkSession, path: str) -> tuple:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p

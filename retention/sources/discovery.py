@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.features import Source, feature_dataset, weekly_intervals
+from ..session import folder_names, path_exists
 from .csv import infer_schema, read_csv
 
 
@@ -24,13 +25,9 @@ class Found:
 
 
 def _list(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not path_exists(spark, folder):
         raise FileNotFoundError(folder)
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(n for n in names if not n.startswith((".", "_")))
+    return folder_names(spark, folder)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

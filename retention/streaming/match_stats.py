@@ -6,12 +6,10 @@ Plan:
   apart the copies arrive (copies share their start time, so the day is part of the key);
 * a streaming ``groupBy(day, player)`` keeps complete running aggregates in the state store
   and, in ``update`` mode, emits the full new values of every (day, player) a batch touched;
-* ``foreachBatch`` writes those rows to a folder of their own, named by the batch id, and the
-  table's reader takes the newest row of every (day, player).
+* ``newest_rows`` keeps the table at the newest row of every (day, player).
 
-A batch that is run again after a failure replaces its own folder and no other, so the job can
-stop at any point, also in the middle of a write: no result is lost or counted twice.  Offsets
-and state live in the checkpoint folder; a table belongs to one checkpoint folder.  No watermark
+The job can stop at any point, also in the middle of a write: no result is lost or counted twice.
+Offsets and state live in the checkpoint folder; a table belongs to one checkpoint folder.  No watermark
 is set: results are accepted however late they arrive, so dedupe state grows with the number of
 results (use the RocksDB state store for large streams).
 """
@@ -22,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import nan_to_null
+from .newest_rows import MERGE_EVERY, maintain, newest_rows
 
 KEYS = ["log_dt", "user_id"]
-COLUMNS = ["log_dt", "user_id", "avg_min_ping", "kd", "win_rate", "leavings_rate", "session_player", "matches"]
+SCHEMA = ("log_dt date, user_id long, avg_min_ping double, kd double, win_rate double, leavings_rate double, "
+          "session_player long, matches long")
+COLUMNS = [column.split()[0] for column in SCHEMA.split(", ")]
 
 
 def daily_stats_stream(results: DataFrame) -> DataFrame:
@@ -41,13 +42,9 @@ def daily_stats_stream(results: DataFrame) -> DataFrame:
     return agg.select(*COLUMNS)
 
 
-def write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Put the new values of the (day, player) keys that a batch touched into the table."""
-    batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-
 def start_match_stats(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      merge_every: int = MERGE_EVERY):
     """Start the maintained daily table over a folder of arriving result files.
 
     With ``available_now`` the query processes what has arrived and stops (run it on a
@@ -56,16 +53,9 @@ def start_match_stats(spark: SparkSession, source: str, schema, table: str, chec
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = daily_stats_stream(reader.parquet(source))
-    writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                    .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table)))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return maintain(daily_stats_stream(reader.parquet(source)), table, checkpoint, KEYS, merge_every, available_now)
 
 
 def read_match_stats(spark: SparkSession, table: str) -> DataFrame:
     """The daily table: for every (day, player) the row of the last batch that touched it."""
-    newest = F.max(F.struct("batch", *[c for c in COLUMNS if c not in KEYS])).alias("newest")
-    rows = spark.read.parquet(table).groupBy(*KEYS).agg(newest)
-    return rows.select(*KEYS, "newest.*").select(*COLUMNS)
+    return newest_rows(spark, table, SCHEMA, KEYS)

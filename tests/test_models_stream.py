@@ -14,6 +14,7 @@ from retention.operators.sampling import stratified_split
 from retention.operators.smote import smote
 from retention.plans.models import fit_churn_model, load_churn_model, score_players
 from retention.streaming import match_stats as MS
+from retention.streaming import newest_rows
 
 
 def u(salt):
@@ -104,13 +105,13 @@ def test_stream_stopped_while_writing_loses_nothing(spark, scratch, monkeypatch)
     results.filter("received_ts < '2019-09-03'").write.parquet(os.path.join(feed, "arrival=0"))
     MS.start_match_stats(spark, os.path.join(feed, "*"), results.schema, table, ckpt).awaitTermination()
     results.filter("received_ts >= '2019-09-03'").write.parquet(os.path.join(feed, "arrival=1"))
-    write = MS.write_batch
+    write = newest_rows.write_batch
 
     def stop_halfway(batch, batch_id, path):
         write(batch.limit(1), batch_id, path)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(MS, "write_batch", stop_halfway)
+    monkeypatch.setattr(newest_rows, "write_batch", stop_halfway)
     with pytest.raises(Exception, match="stopped"):
         MS.start_match_stats(spark, os.path.join(feed, "*"), results.schema, table, ckpt).awaitTermination()
     monkeypatch.undo()
