@@ -82,11 +82,11 @@ def interval_column_names(metric: str, intervals, add_less: bool = True, add_mor
 
 def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_less: bool = True,
                    add_more: bool = True, key: str = "user_id", day_col: str = "log_dt",
-                   anchor_col: str = "login_last_dt", dedupe: bool = True) -> DataFrame:
+                   anchor_col: str = "login_last_dt", dedupe: bool = True, per: tuple = ()) -> DataFrame:
     """One row per user with at least one log row: ``<metric>_<less|1..n|more>`` means.
 
-    ``anchors`` has one row per user (key, anchor).  Rows of users outside it drop out in the
-    inner join.  With ``dedupe`` an exact repeated log row counts once.
+    ``anchors`` has one row per user (key, anchor), or per user and the columns ``per``.  Rows of users
+    outside it drop out in the inner join.  With ``dedupe`` an exact repeated log row counts once.
 
     Plan: every source is projected into one stacked schema (its own columns kept under a
     source prefix, so a row's identity survives), deduplicated in one aggregate for all sources,
@@ -108,7 +108,7 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
             cols.append((F.col(c) if name == src.name else F.lit(None).cast(types[(name, c)])).alias(slot))
         parts.append(src.frame.select(*cols))
     stacked = reduce(DataFrame.unionByName, parts)
-    rows = (stacked.dropDuplicates() if dedupe else stacked).join(anchors.select(key, anchor_col), key, "inner")
+    rows = (stacked.dropDuplicates() if dedupe else stacked).join(anchors.select(key, *per, anchor_col), key, "inner")
     offset = day_offset(anchor_col, day_col)
     buckets = bucket_conditions(offset, intervals, add_less, add_more)
     aggs = []
@@ -120,7 +120,7 @@ def interval_means(sources: list[Source], anchors: DataFrame, intervals, add_les
                 expr = plain_decimal  # text metrics: the number their trimmed text spells, else NULL
             v = (expr(raw) if expr else raw).cast("double")
             aggs += [F.avg(F.when(cond, v)).alias(f"{m}_{name}") for name, cond in buckets]
-    return rows.groupBy(key).agg(*aggs)
+    return rows.groupBy(key, *per).agg(*aggs)
 
 
 def first_anchor(sample: DataFrame, key: str = "user_id", anchor_col: str = "login_last_dt") -> DataFrame:

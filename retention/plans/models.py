@@ -23,7 +23,7 @@ from ..operators.boosting import fit_second_order
 from ..operators.metrics import METRIC_COLUMNS, binary_metrics
 from ..operators.sampling import stratified_folds
 from ..operators.smote import smote
-from ..operators.stats import correlations_with
+from ..operators.stats import correlations_with, medians
 from ..session import checkpoint, job_dir, path_exists
 from ..sources.csv import write_plain_csv
 from .cleaning import feature_columns, fit_preparer, labelled
@@ -213,7 +213,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def fit_churn_model(spark: SparkSession, wide: DataFrame, out: str, threshold: float = 0.02, seed=SEED,
                     params: dict | None = None, model: str = "boosted") -> tuple[PipelineModel, list[str]]:
     """Fit the bundle (cleaning statistics, scaling bounds, selected features, boosted trees)
-    on all labelled players, oversampled, and save it under ``out``."""
+    on all labelled players, oversampled, and save it under ``out`` with their typical (median) feature values."""
     prep = fit_preparer(wide)
     prepared = prep.transform(wide)
     lab = checkpoint(labelled(prepared))
@@ -222,6 +222,8 @@ def fit_churn_model(spark: SparkSession, wide: DataFrame, out: str, threshold: f
     if not features:
         raise ValueError(f"no feature correlates with churn above {threshold}")
     bundle = fit_bundle(prep, R.minmax_bounds(lab, feature_columns(lab)), features, lab, seed, params, model)
+    spark.createDataFrame(list(medians(lab, features).items()), "feature string, typical double").write.mode("overwrite").parquet(
+        f"{out}/typical")
     save_bundle(spark, bundle, features, out)
     return bundle, features
 
