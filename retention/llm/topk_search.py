@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 2_000
-CANDIDATE_BLOCK = 20_000
+#: The most rows and the most components (dimensions times rows) of a block, on average.
+QUERY_BLOCK = 2_000, 800_000
+CANDIDATE_BLOCK = 20_000, 8_000_000
 
 
 class Postings:
@@ -71,24 +72,31 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def integer_weights(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """``(id, weights)`` with ``floor(scale * x)`` per component; rows that are null or hold a null, NaN or infinity go."""
+    """``(id, weights)`` with ``floor(scale * x)`` per component; rows that are null or hold a null, NaN or infinity go.
+
+    Every id has one row: of rows that share an id, the one with the greatest weights, compared from the first component on.
+    """
     bad = F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (vectors.where(F.col(id_col).isNotNull() & ~bad)
             .select(F.col(id_col).cast("long").alias("id"),
-                    F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("weights")))
+                    F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("weights"))
+            .groupBy("id").agg(F.max("weights").alias("weights")))
+
+
+def _blocks(rows: DataFrame, most: tuple[int, int]) -> int:
+    """How many blocks keep both limits."""
+    held = rows.agg(F.count("*"), F.coalesce(F.sum(F.size("weights")), F.lit(0))).first()
+    return max(1, *[-(-size // limit) for size, limit in zip(held, most, strict=True)])
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """``(query_id, rank, id, score)``: each query's k highest inner products with all other rows, best first.
 
-    Both sides are ``(id, weights)``; ties go to the smaller id, and a query with fewer than k candidates gets all.
+    Both sides are ``(id, weights)`` with one row per id; ties go to the smaller id, and a query with fewer than k candidates gets all.
     Vectors of different lengths meet on the terms that both have. Scores are exact while they fit a long. Every query
     block is compared with every candidate block, each pair of blocks as a task of bounded size.
     """
-    query_blocks = -(-queries.count() // QUERY_BLOCK)
-    candidate_blocks = max(-(-candidates.count() // CANDIDATE_BLOCK), 1)
-    if not query_blocks:
-        query_blocks = 1
+    query_blocks, candidate_blocks = _blocks(queries, QUERY_BLOCK), _blocks(candidates, CANDIDATE_BLOCK)
 
     def deal(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         return rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from retention.llm import topk_search
 from retention.llm.embedding_dedup import embedding_groups
 from retention.llm.topk_search import integer_weights, top_k
 from retention.llm.url_filter import judge_urls
@@ -75,6 +76,19 @@ def test_top_k_equals_brute_force(spark):
     assert top_k(weights.where("id = 1"), weights.where("id < 3")).count() == 2
 
 
+def test_repeated_rows_take_one_place(spark, monkeypatch):
+    table, rows = vectors(spark)
+    once = integer_weights(table, "vec_id", "embedding", 256)
+    want = sorted(map(tuple, top_k(once.where("id % 10 = 0"), once).collect()))
+    # Small blocks also split the table into many pairs of blocks.
+    monkeypatch.setattr(topk_search, "CANDIDATE_BLOCK", (20_000, 500))
+    monkeypatch.setattr(topk_search, "QUERY_BLOCK", (2_000, 100))
+    twice = integer_weights(table.unionByName(table), "vec_id", "embedding", 256)
+    assert sorted(map(tuple, top_k(twice.where("id % 10 = 0"), twice).collect())) == want
+    clash = spark.createDataFrame([(1, [1.0, 2.0]), (1, [1.0, 3.0]), (1, None)], "vec_id long, embedding array<float>")
+    assert [tuple(r) for r in integer_weights(clash, "vec_id", "embedding", 1).collect()] == [(1, [1, 3])]
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("Example.org", "/es/", "block"), ("com", "/de", "allow"),
                                    ("a.com", "/de", "block"), (None, "/", "block")], "host string, path string, verdict string")
