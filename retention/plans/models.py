@@ -257,7 +257,7 @@ def churn_model_fit(spark: SparkSession, root: str, refit: bool = False, tuned:
     existing saved model is reused unless ``refit``.  ``tuned`` refits second-order trees with the
     parameters that ``random_search`` found best."""
     out = model_dir(spark, root)
-    if not (refit or tuned) and _exists(spark, f"{out}/bundle") and _exists(spark, f"{out}/features"):
+    if not (refit or tuned) and all(_exists(spark, f"{out}/{part}") for part in ("bundle", "features", "typical")):
         return load_churn_model(spark, out)[1]
     params = searched_parameters(spark, root) if tuned else None
     fit_churn_model(spark, checkpoint(wide_dataset(spark, root)), out, params=params,
