@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from retention.operators import models as M
 
 
-@pytest.mark.parametrize("model", ["logistic"])
+@pytest.mark.parametrize("model", ["logistic", "forest"])
 def test_predicts_after_an_observed_query(spark, model):
     seen = Observation()
     spark.range(5).observe(seen, F.count("*").alias("rows")).collect()
