@@ -11,7 +11,7 @@ Plan:
 The job can stop at any point, also in the middle of a write: no result is lost or counted twice.
 Offsets and state live in the checkpoint folder; a table belongs to one checkpoint folder.  No watermark
 is set: results are accepted however late they arrive, so dedupe state grows with the number of
-results (use the RocksDB state store for large streams).
+results; it lies on disk (``newest_rows``).
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ COLUMNS = [column.split()[0] for column in SCHEMA.split(", ")]
 
 def daily_stats_stream(results: DataFrame) -> DataFrame:
     """Streaming per-(day, player) match metrics from a stream of raw results."""
-    r = results.withColumn("log_dt", F.to_date("started_ts")).dropDuplicates(["result_id", "log_dt"])
+    r = results.select("result_id", "user_id", F.to_date("started_ts").alias("log_dt"), "min_ping_ms", "kills", "deaths",
+                       "outcome", "left_early", "seconds_played").dropDuplicates(["result_id", "log_dt"])
     n = F.count(F.lit(1))
     agg = r.groupBy("log_dt", "user_id").agg(
         F.avg(nan_to_null("min_ping_ms")).alias("avg_min_ping"),

@@ -67,3 +67,14 @@ def test_absences_whatever_the_arrival_order(spark, scratch, monkeypatch):
 
 def test_table_without_batches_is_empty(spark, scratch):
     assert read_absences(spark, os.path.join(scratch, "none"), "2019-11-30").count() == 0
+
+
+def test_state_lies_on_disk_and_the_session_keeps_its_settings(spark, scratch):
+    feed, table, progress = (os.path.join(scratch, p) for p in ("feed", "table", "progress"))
+    spark.createDataFrame([(1, _day("2019-07-05"))], "user_id long, log_dt date").write.parquet(os.path.join(feed, "0"))
+    before = {key: spark.conf.get(key, None) for key in newest_rows.STATE_CONF}
+    stream = spark.readStream.schema("user_id long, log_dt date").parquet(os.path.join(feed, "*"))
+    start_login_days(stream, "2019-11-30", table, progress).awaitTermination()
+    assert {key: spark.conf.get(key, None) for key in newest_rows.STATE_CONF} == before
+    saved = os.listdir(os.path.join(progress, "state", "0", "0"))
+    assert any(name.endswith((".changelog", ".zip")) for name in saved) and not any(name.endswith(".delta") for name in saved)
