@@ -68,6 +68,20 @@ def test_trees_equal_a_plain_search(spark, monkeypatch, parts):
     assert scores(models[2], df) == pytest.approx(np.full(len(y), 0.5), abs=1e-9)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_only_splits_reach_the_caller(spark, monkeypatch, parts):
+    sizes, add_up = [], B.add_up
+
+    def seen(*args):
+        found = add_up(*args)
+        sizes.extend(len(s) for s in found.values())
+        return found
+
+    monkeypatch.setattr(B, "add_up", seen)
+    B.fit_second_order(frame(spark, *data(), parts), [{**P, "n_estimators": 1}])
+    assert sizes == [6, 12, 24]  # six numbers per node of each level
+
+
 def test_shared_fits_equal_single_ones(spark):
     from retention.plans.models import staged_f1
     df = frame(spark, *data(300, 2))
