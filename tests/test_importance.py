@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from retention.operators import selection
 from retention.operators.sampling import grouped_folds, hash_rank
 from retention.operators.selection import importance_over_folds, permutation_importance, shuffles
 
@@ -47,6 +48,17 @@ def test_drops_equal_a_plain_shuffle(spark):
     assert got[2][1:3] == pytest.approx((0, 0), abs=1e-9) and got[0][2] == pytest.approx(np.std(got[0][3]))
 
 
+def test_values_move_between_blocks(spark, monkeypatch):
+    df, x = rows(spark)
+    monkeypatch.setattr(selection, "BLOCK_VALUES", 42)  # seven rows a block
+    placed = df.withColumn("_place", F.col("user_id")).repartition(4)
+    moves = shuffles(60, 6, 7)
+    found = {tuple(r["features"]): r["_given"] for r in selection._with_shuffled_values(placed, 3, 60, moves).collect()}
+    assert len(found) == 60
+    for variant, (a, b) in enumerate(moves):
+        assert all(found[tuple(x[(a * i + b) % 60])][variant] == x[i, variant % 3] for i in range(60))
+
+
 @pytest.mark.parametrize("units", [4096, 6])
 def test_groups_stay_whole_and_folds_even(spark, units):
     rng = np.random.default_rng(1)
