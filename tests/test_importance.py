@@ -48,8 +48,12 @@ def test_drops_equal_a_plain_shuffle(spark):
     assert got[2][1:3] == pytest.approx((0, 0), abs=1e-9) and got[0][2] == pytest.approx(np.std(got[0][3]))
 
 
-def test_values_move_between_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("nulls", [True, False])
+def test_values_move_between_blocks(spark, monkeypatch, nulls):
     df, x = rows(spark)
+    if not nulls:
+        df = df.withColumn("features", F.array(*[F.coalesce(F.col("features")[i], F.lit(0.0)) for i in range(3)]))
+    assert df.schema["features"].dataType.containsNull == nulls
     monkeypatch.setattr(selection, "BLOCK_VALUES", 42)  # seven rows a block
     placed = df.withColumn("_place", F.col("user_id")).repartition(4)
     moves = shuffles(60, 6, 7)
