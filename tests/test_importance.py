@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from retention.operators import selection
 from retention.operators.sampling import grouped_folds, hash_rank
 from retention.operators.selection import importance_over_folds, permutation_importance, shuffles
 
@@ -47,6 +48,30 @@ def test_drops_equal_a_plain_shuffle(spark):
     assert got[2][1:3] == pytest.approx((0, 0), abs=1e-9) and got[0][2] == pytest.approx(np.std(got[0][3]))
 
 
+@pytest.mark.parametrize("nulls", [True, False])
+def test_values_move_between_blocks(spark, monkeypatch, nulls):
+    df, x = rows(spark)
+    if not nulls:
+        df = df.withColumn("features", F.array(*[F.coalesce(F.col("features")[i], F.lit(0.0)) for i in range(3)]))
+    assert df.schema["features"].dataType.containsNull == nulls
+    monkeypatch.setattr(selection, "BLOCK_VALUES", 42)  # seven rows a block
+    placed = df.withColumn("_place", F.col("user_id")).repartition(4)
+    moves = shuffles(60, 6, 7)
+    found = {tuple(r["features"]): r["_given"] for r in selection._with_shuffled_values(placed, 3, 60, moves).collect()}
+    assert len(found) == 60
+    for variant, (a, b) in enumerate(moves):
+        assert all(found[tuple(x[(a * i + b) % 60])][variant] == x[i, variant % 3] for i in range(60))
+
+
+def test_small_tables_take_many_tasks_and_keep_nulls(spark):
+    placed = spark.range(640).select(F.col("id").alias("_place"), F.lit(1).alias("is_churned"),
+                                     F.array(F.when(F.col("id") > 0, F.col("id").cast("double"))).alias("features"))
+    given = selection._with_shuffled_values(placed, 1, 640, shuffles(640, 3, 7))
+    parts = given.select(F.spark_partition_id().alias("part"), F.explode("_given").alias("value")).collect()
+    assert len({r["part"] for r in parts}) > 3
+    assert sorted(r["value"] or 0 for r in parts) == sorted([*range(640)] * 3) and sum(r["value"] is None for r in parts) == 3
+
+
 @pytest.mark.parametrize("units", [4096, 6])
 def test_groups_stay_whole_and_folds_even(spark, units):
     rng = np.random.default_rng(1)
