@@ -1,11 +1,26 @@
-"""How fits are spread over tasks, on rows made up for the test."""
+"""How fits are spread over tasks, and which of them oversample, on rows made up for the tests."""
 
 from pyspark.sql import functions as F
 
 from retention.operators.models import stable_order
+from retention.plans import models, selection
+from retention.plans.matrix import Matrix
 
 
 def test_fits_take_several_tasks(spark):
     rows = spark.range(50_000).select(F.col("id").alias("user_id"), F.array(F.col("id").cast("double")).alias("features"))
     ordered = stable_order(rows)
     assert ordered.rdd.getNumPartitions() == 3 and ordered.count() == 50_000
+
+
+def test_forest_on_weights_of_evidence_never_oversamples(spark, monkeypatch):
+    players = spark.createDataFrame([(i, int(i % 5 == 0), float(i % 5 * 100 + i)) for i in range(200)],
+                                    "user_id long, is_churned int, level double")
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("oversampled")
+
+    monkeypatch.setattr(models, "build_matrix", lambda *args, **kwargs: Matrix(players, None, {}, players, ["level"]))
+    monkeypatch.setattr(models, "smote", refuse)
+    found = selection.random_forest_on_woe(spark, "").first()
+    assert found["model"] == "forest_woe" and found["roc_auc"] > 0.5
