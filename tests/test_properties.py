@@ -207,6 +207,23 @@ def test_clustered_points_skip_most_blocks(spark):
     assert got == {i: np.argsort(d2[i])[:5].tolist() for i in range(600)}
 
 
+def test_neighbours_of_chosen_points_take_few_rows_between_tasks(spark):
+    from retention.operators import smote as N
+    x = np.random.default_rng(8).random(size=(900, 6))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "key long, features array<double>").repartition(3)
+    only = df.where("key % 3 = 0").select("key")
+    got = {}
+    for r in N.nearest_neighbours(df, 5, block_rows=20, only=only).orderBy("nn").collect():
+        got.setdefault(r["qkey"], []).append(r["rkey"])
+    d2 = ((x[:, None] - x[None]) ** 2).sum(2)
+    np.fill_diagonal(d2, np.inf)
+    assert got == {i: np.argsort(d2[i])[:5].tolist() for i in range(0, 900, 3)}
+    # Nearly every block is open to every point here, yet a point is sent once per group of blocks.
+    blocks, cell, radius = N._around_pivots(df, x[:45], 20, 1)
+    near = blocks.groupBy("block").applyInPandas(lambda pdf: N._search(pdf, pdf, 5), N._FOUND)
+    assert len(cell) > 45 and N.open_blocks(blocks, near, x[:45][cell], radius, 5).count() <= 900 * N.HELD_GROUPS
+
+
 def test_constant_columns_have_no_correlation(spark):
     from retention.operators.stats import correlations_with
     rows = [(0.1, float(i % 7), i % 2) for i in range(103 * 4)]
