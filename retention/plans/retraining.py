@@ -23,8 +23,8 @@ MATCH_METRICS = ("avg_min_ping", "kd", "win_rate", "leavings_rate", "session_pla
 def warehouse_sources(t: Tables) -> list[Source]:
     """The daily logs as the warehouse holds them: payments and matches are rolled up to days first."""
     logs = [s for s in daily_sources(t) if s.name != "payments"]
-    return [*logs, Source("payments", daily.daily_payments(t.payment_days), ("pay_amt", "trans_amt")),
-            Source("matches", daily.daily_match_stats(t.match_results).drop("matches"), MATCH_METRICS)]
+    return [*logs, Source("payments", daily.daily_payments(t.payment_days), ("pay_amt", "trans_amt"), unique=True),
+            Source("matches", daily.daily_match_stats(t.match_results).drop("matches"), MATCH_METRICS, unique=True)]
 
 
 def warehouse_churn_run(spark: SparkSession, root: str, seed=SEED, params: dict | None = None) -> DataFrame:

@@ -6,7 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
-from retention.plans import cleaning, features, warehouse
+from retention.operators.features import first_anchor, interval_means
+from retention.plans import cleaning, features, retraining, warehouse
+from retention.plans.presets import WEEKS
+from retention.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -22,6 +25,19 @@ def test_wide_dataset_scans_each_table_once(spark, sf001):
         assert tables.count(t) == 1, (t, tables)
 
 
+def test_log_rows_meet_their_anchors_unsorted(spark, sf001):
+    plan = _plan(features.wide_dataset(spark, sf001))
+    assert plan.count("ShuffledHashJoin") == 1
+
+
+def test_daily_rollups_are_not_searched_for_copies(spark, sf001):
+    t = Tables(spark, sf001)
+    matches = retraining.warehouse_sources(t)[-1]
+    plan = _plan(interval_means([matches], first_anchor(t.churn_sample), WEEKS))
+    # Results by id, by day, by source and by player; each has a partial and a final step.
+    assert len(re.findall(r"(?:Hash|Sort)Aggregate\(", plan)) == 10, plan
+
+
 def test_cleaning_has_no_python_evaluation(spark, sf001):
     wide = features.wide_dataset(spark, sf001)
     prepared = cleaning.fit_preparer(wide).transform(wide)
