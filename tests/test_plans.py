@@ -38,6 +38,12 @@ def test_daily_rollups_are_not_searched_for_copies(spark, sf001):
     assert len(re.findall(r"(?:Hash|Sort)Aggregate\(", plan)) == 10, plan
 
 
+def test_scoring_players_are_the_unlabelled_rows(spark, sf0001):
+    wide, scoring = features.wide_dataset(spark, sf0001), features.scoring_dataset(spark, sf0001)
+    expected = sorted(wide.filter("is_churned is null").collect(), key=lambda r: r["user_id"])
+    assert expected and sorted(scoring.collect(), key=lambda r: r["user_id"]) == expected
+
+
 def test_cleaning_has_no_python_evaluation(spark, sf001):
     wide = features.wide_dataset(spark, sf001)
     prepared = cleaning.fit_preparer(wide).transform(wide)
