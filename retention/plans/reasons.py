@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.models import churn_probability
 from ..session import checkpoint
-from .features import wide_dataset
+from .features import scoring_dataset
 from .models import flagged_players, load_churn_model, model_dir
 
 
@@ -18,7 +18,7 @@ def flagged_player_reasons(spark: SparkSession, root: str, top: int = 3) -> Data
     out = model_dir(spark, root)
     bundle, features = load_churn_model(spark, out)
     typical = {r["feature"]: r["typical"] for r in features.join(spark.read.parquet(f"{out}/typical"), "feature").orderBy("position").collect()}
-    return reasons(bundle, typical, wide_dataset(spark, root).where("is_churned is null").join(flagged, "user_id"), top)
+    return reasons(bundle, typical, scoring_dataset(spark, root).join(flagged, "user_id"), top)
 
 
 def reasons(bundle: PipelineModel, typical: dict[str, float], players: DataFrame, top: int = 3) -> DataFrame:
